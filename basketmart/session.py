@@ -16,6 +16,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split a hot join key even when the split costs an extra shuffle
+    # downstream (a product can hold a tenth of all basket lines).
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
@@ -29,7 +32,7 @@ def shared_dir(spark: SparkSession) -> str:
     registered; on a cluster a missing setting is an error, because a
     machine-local folder would not be visible to the executors.
     """
-    configured = spark.conf.get(CHECKPOINT_CONF, None)
+    configured = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
     current = spark.sparkContext.getCheckpointDir()
     if configured:
         if not current:
@@ -43,9 +46,8 @@ def shared_dir(spark: SparkSession) -> str:
             "executor can reach (HDFS, S3, ...)"
         )
     folder = tempfile.mkdtemp(prefix="basketmart-")
-    spark.conf.set(CHECKPOINT_CONF, folder)
     spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

@@ -42,8 +42,7 @@ def spark():
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
+    if not session.sparkContext.getConf().get("spark.checkpoint.dir", None):
         folder = tempfile.mkdtemp(prefix="basketmart-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
         session.sparkContext.setCheckpointDir(folder)
     yield session
