@@ -13,15 +13,17 @@ HEADER_COLUMNS = [f.name for f in SHOP_ORDERS.fields]
 def latest_by_key(df: DataFrame, key: str, version: str) -> DataFrame:
     """Keep, per ``key``, the row with the greatest ``version``.
 
-    Rows that share key and version must be identical copies, so the winner is
-    unique.  ``max_by`` over a struct is a hash-partial aggregate: each task
-    keeps one row per key before the shuffle, so repeated copies of a key never
-    travel twice.
+    Rows that share key and version must be identical copies, so taking each
+    column from a row with the greatest version gives one whole row.  One
+    ``max_by`` per column keeps fixed-width aggregation buffers, so Spark
+    plans a hash aggregate with map-side partial aggregation: repeated copies
+    of a key never travel twice and no sort is needed.
     """
-    others = [c for c in df.columns if c != key]
-    packed = F.struct(*[F.col(c) for c in others])
-    latest = df.groupBy(key).agg(F.max_by(packed, F.col(version)).alias("_latest"))
-    return latest.select(key, *[F.col(f"_latest.{c}").alias(c) for c in others])
+    others = [c for c in df.columns if c not in (key, version)]
+    return df.groupBy(key).agg(
+        *[F.max_by(F.col(c), F.col(version)).alias(c) for c in others],
+        F.max(version).alias(version),
+    ).select(df.columns)
 
 
 def current_order_headers(shop_orders: DataFrame) -> DataFrame:

@@ -337,15 +337,21 @@ def qa_late_arrivals(shop_orders: DataFrame, basket_lines: DataFrame, headers: D
         F.count(F.lit(1)).alias("header_rows"), F.count_if("late").alias("late_header_rows")
     )
     placed = headers.select("order_id", ntz_micros("order_ts").alias("placed_micros"))
+    # Lines of one order landing in one batch share their landing time, so
+    # they are counted together before meeting the headers.
+    landed_lines = basket_lines.groupBy("order_id", "ingested_at").agg(F.count(F.lit(1)).alias("n"))
     line_rows = (
-        basket_lines.select("order_id", "ingested_at")
-        .join(placed, "order_id", "left")
+        landed_lines.join(placed, "order_id", "left")
         .select(
             utc_date("ingested_at").alias("landing_date"),
+            "n",
             F.coalesce(landed_micros - F.col("placed_micros") > late_after, F.lit(False)).alias("late"),
         )
         .groupBy("landing_date")
-        .agg(F.count(F.lit(1)).alias("line_rows"), F.count_if("late").alias("late_line_rows"))
+        .agg(
+            F.sum("n").cast("long").alias("line_rows"),
+            F.sum(F.when(F.col("late"), F.col("n")).otherwise(0)).cast("long").alias("late_line_rows"),
+        )
     )
     zero = F.lit(0).cast("long")
     return (
@@ -399,3 +405,35 @@ def qa_catalogue_names(products: DataFrame) -> DataFrame:
     return grouped.where(
         F.col("normalized_name").isNull() | (F.col("product_count") >= 2)
     ).orderBy(F.col("normalized_name").asc_nulls_first())
+
+
+def qa_reorder_flag_consistency(fact: DataFrame) -> DataFrame:
+    """Does the source's ``reordered`` flag agree with each customer's own history?
+
+    A line is a repeat purchase by history when the same customer bought the
+    same product in an order with a lower ``order_number``.  Lines with a
+    NULL customer, product, order number or flag are not checked.  One row:
+    lines checked, lines flagged by the source, lines that are repeats by
+    history, ``false_reorders`` (flagged but the first purchase) and
+    ``missed_reorders`` (a repeat the source did not flag).
+
+    The first purchase is found per (customer, product) pair, so neither a
+    hot product nor a hot customer concentrates work in one task.
+    """
+    purchases = fact.where(
+        F.col("customer_id").isNotNull() & F.col("product_id").isNotNull() & F.col("order_number").isNotNull()
+    ).select("customer_id", "product_id", "order_number", "reordered")
+    # Every purchase is history, whether or not the source flagged it.
+    first = purchases.groupBy("customer_id", "product_id").agg(F.min("order_number").alias("first_number"))
+    checked = purchases.where(F.col("reordered").isNotNull())
+    judged = checked.join(first, ["customer_id", "product_id"], "inner").select(
+        (F.col("reordered") == 1).alias("flagged"),
+        (F.col("order_number") > F.col("first_number")).alias("repeat"),
+    )
+    return judged.agg(
+        F.count(F.lit(1)).alias("lines_checked"),
+        F.count_if("flagged").alias("source_reordered"),
+        F.count_if("repeat").alias("history_reordered"),
+        F.count_if(F.col("flagged") & ~F.col("repeat")).alias("false_reorders"),
+        F.count_if(~F.col("flagged") & F.col("repeat")).alias("missed_reorders"),
+    )

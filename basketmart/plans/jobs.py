@@ -334,6 +334,10 @@ def qa_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.qa_report(m.fact_orders, m.dim_product, m.dim_customer, m.dim_date)
 
 
+def qa_reorder_flag_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.qa_reorder_flag_consistency(_mart(spark, source_dir).fact_orders)
+
+
 def qa_orphan_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = _raw(spark, source_dir)
     return quality.qa_orphan_lines(raw.shop_orders, raw.basket_lines)
