@@ -38,29 +38,82 @@ class Warehouse:
         name: str,
         mode: str = "overwrite",
         partition_by: Sequence[str] = (),
+        bucket_by: str | None = None,
+        buckets: int | None = None,
     ) -> DataFrame:
         """Write ``df`` as ``layer.name`` and return the stored table.
 
         ``mode='overwrite'`` replaces the table (a rerun never duplicates
         rows); ``mode='errorifexists'`` refuses to replace an existing one.
+        ``bucket_by`` stores the table hash-bucketed and sorted on that
+        column (``buckets`` files, default the session's shuffle partitions),
+        so later aggregations and joins on it need no shuffle.  The bucket
+        layout is recorded beside the table, so another session reads it back
+        with the same layout.
         """
         self.ensure_layers([layer])
         path = self.path(layer, name)
+        if bucket_by:
+            n = buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            self.spark.sql(f"DROP TABLE IF EXISTS {self._qualified(layer, name)}")
+            # One shuffle into the bucket layout first, so each bucket is one file.
+            (
+                df.repartition(n, bucket_by)
+                .write.mode(mode)
+                .format("parquet")
+                .bucketBy(n, bucket_by)
+                .sortBy(bucket_by)
+                .option("path", path)
+                .saveAsTable(self._qualified(layer, name))
+            )
+            self._write_spec(layer, name, bucket_by, n)
+            return self.read(layer, name)
         writer = df.write.mode(mode)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        self._write_spec(layer, name, None, 0)
         self._register(layer, name, path)
         return self.read(layer, name)
 
-    def _register(self, layer: str, name: str, path: str) -> None:
-        qualified = f"`{layer}`.`{name}`"
+    @staticmethod
+    def _qualified(layer: str, name: str) -> str:
+        return f"`{layer}`.`{name}`"
+
+    def _spec_path(self, layer: str, name: str) -> str:
+        return f"{self.root}/_layout/{layer}/{name}"
+
+    def _write_spec(self, layer: str, name: str, column: str | None, buckets: int) -> None:
+        spec = self.spark.createDataFrame([(column, buckets)], "bucket_column string, buckets int")
+        spec.coalesce(1).write.mode("overwrite").parquet(self._spec_path(layer, name))
+
+    def _spec(self, layer: str, name: str) -> tuple[str | None, int]:
+        try:
+            row = self.spark.read.parquet(self._spec_path(layer, name)).first()
+        except Exception:
+            return None, 0
+        return (row["bucket_column"], row["buckets"]) if row else (None, 0)
+
+    def _register(self, layer: str, name: str, path: str, column: str | None = None, buckets: int = 0) -> None:
+        qualified = self._qualified(layer, name)
+        columns = ""
+        layout = ""
+        if column:
+            # A bucketed table must be declared with its columns.
+            schema = self.spark.read.parquet(path).schema
+            columns = " (" + ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields) + ")"
+            layout = f" CLUSTERED BY (`{column}`) SORTED BY (`{column}`) INTO {buckets} BUCKETS"
         self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-        self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
+        self.spark.sql(f"CREATE TABLE {qualified}{columns} USING parquet{layout} LOCATION '{path}'")
         self.spark.sql(f"REFRESH TABLE {qualified}")
 
     def read(self, layer: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, name))
+        """The stored table; a bucketed table is read through the catalog with its layout."""
+        column, buckets = self._spec(layer, name)
+        if not column:
+            return self.spark.read.parquet(self.path(layer, name))
+        self._register(layer, name, self.path(layer, name), column, buckets)
+        return self.spark.table(self._qualified(layer, name))
 
     def exists(self, layer: str, name: str) -> bool:
         try:
