@@ -65,13 +65,13 @@ def test_refresh_equals_full_rebuild_and_is_idempotent(spark):
     full = build_mart_frames(spark, raw)
     root = tempfile.mkdtemp(prefix="refresh-")
     watermark = dt.datetime(2015, 12, 31, tzinfo=UTC)
-    fact = refresh_mart_incremental(spark, raw, root, watermark, buckets=4)
+    fact = refresh_mart_incremental(spark, raw, root, watermark)
     assert _same_rows(fact, full.fact_orders)
     assert fact.where("order_id = 101 AND order_hour_of_day = 23").count() == 3
-    store = IncrementalMart(spark, root, 4)
+    store = IncrementalMart(spark, root)
     assert _same_rows(store.dim_customer(), full.dim_customer)
     # A rerun (as after a stop) applies nothing twice.
-    again = refresh_mart_incremental(spark, raw, root, watermark, buckets=4)
+    again = refresh_mart_incremental(spark, raw, root, watermark)
     assert _same_rows(again, full.fact_orders)
     # Re-applying an already applied batch changes nothing either.
     same_day = utc_date("ingested_at") == F.lit(dt.date(2016, 3, 2))
@@ -87,10 +87,10 @@ def test_stream_restart_equals_full_rebuild(spark):
     raw.shop_orders.where(f"ingested_at < {cut}").write.parquet(f"{landing}/h/a")
     raw.basket_lines.where(f"ingested_at < {cut}").write.parquet(f"{landing}/l/a")
     state = tempfile.mkdtemp(prefix="stream-")
-    first = streaming.run_fact_ingest(spark, f"{landing}/h/*", f"{landing}/l/*", raw, state, buckets=4)
+    first = streaming.run_fact_ingest(spark, f"{landing}/h/*", f"{landing}/l/*", raw, state)
     assert first.where("order_id = 400").count() == 0
     # More files land; the restarted query resumes from its checkpoint.
     raw.shop_orders.where(f"ingested_at >= {cut}").write.parquet(f"{landing}/h/b")
     raw.basket_lines.where(f"ingested_at >= {cut}").write.parquet(f"{landing}/l/b")
-    second = streaming.run_fact_ingest(spark, f"{landing}/h/*", f"{landing}/l/*", raw, state, buckets=4)
+    second = streaming.run_fact_ingest(spark, f"{landing}/h/*", f"{landing}/l/*", raw, state)
     assert _same_rows(second, full.fact_orders)
