@@ -24,6 +24,11 @@ def available() -> list[str]:
     return sorted(n for n in names if n != _PREFIX)
 
 
+def mart_prefix() -> str:
+    """The shared WITH prefix that rebuilds the mart (CTEs ``headers`` ... ``baskets``)."""
+    return _read(_PREFIX).rstrip() + "\n"
+
+
 def reference_sql(name: str) -> str:
     """The complete DuckDB statement for query ``name``."""
     return _read(_PREFIX).rstrip() + "\n" + _read(name)

@@ -151,80 +151,97 @@ def validate_catalogue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def kpi_total_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total simulated revenue over every fact row."""
     return kpis.kpi_total_revenue(_mart(spark, source_dir).fact_orders)
 
 
 def kpi_total_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number of distinct orders with at least one fact row."""
     return kpis.kpi_total_orders(_mart(spark, source_dir).fact_orders)
 
 
 def kpi_avg_order_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total revenue per distinct order (unrounded)."""
     return kpis.kpi_avg_order_value(_mart(spark, source_dir).fact_orders)
 
 
 def kpi_avg_basket_size(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean distinct products per order, rounded half away from zero to 2 places."""
     return kpis.kpi_avg_basket_size(_mart(spark, source_dir).fact_orders)
 
 
 def kpi_avg_basket_size_unrounded(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean distinct products per order, unrounded."""
     return kpis.kpi_avg_basket_size_unrounded(_mart(spark, source_dir).fact_orders)
 
 
 def kpi_repeat_purchase_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of purchasing customers with two or more distinct orders."""
     return kpis.kpi_repeat_purchase_rate(_mart(spark, source_dir).fact_orders)
 
 
 def kpi_revenue_by_department(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per department name, largest first, for department tracking."""
     m = _mart(spark, source_dir)
     return kpis.kpi_revenue_by_department(m.fact_orders, m.dim_product)
 
 
 def kpi_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top 20 products by revenue with their distinct order counts, for merchandising."""
     m = _mart(spark, source_dir)
     return kpis.kpi_top_products(m.fact_orders, m.dim_product)
 
 
 def kpi_top_product_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top 20 product names by revenue; products sharing a name merge."""
     m = _mart(spark, source_dir)
     return kpis.kpi_top_product_names(m.fact_orders, m.dim_product)
 
 
 def kpi_weekly_active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct purchasing customers per Monday-starting week."""
     m = _mart(spark, source_dir)
     return kpis.kpi_weekly_active_customers(m.fact_orders, m.dim_date)
 
 
 def kpi_monthly_revenue_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue and orders with change against the previous month that has orders."""
     m = _mart(spark, source_dir)
     return kpis.kpi_monthly_revenue_growth(m.fact_orders, m.dim_date)
 
 
 def kpi_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly cohort retention with the month offset wrapping after twelve months."""
     m = _mart(spark, source_dir)
     return kpis.kpi_cohort_retention(m.fact_orders, m.dim_date)
 
 
 def kpi_cohort_retention_elapsed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly cohort retention by true elapsed months."""
     m = _mart(spark, source_dir)
     return kpis.kpi_cohort_retention_elapsed(m.fact_orders, m.dim_date)
 
 
 def kpi_orders_per_active_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly distinct orders, active customers and orders per active customer."""
     m = _mart(spark, source_dir)
     return kpis.kpi_orders_per_active_customer(m.fact_orders, m.dim_date)
 
 
 def kpi_weekly_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One weekly review row: revenue, orders, actives, order value, basket size."""
     m = _mart(spark, source_dir)
     return kpis.kpi_weekly_scorecard(m.fact_orders, m.dim_date)
 
 
 def kpi_department_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and orders per department and month, for trend tracking."""
     m = _mart(spark, source_dir)
     return kpis.kpi_department_monthly_revenue(m.fact_orders, m.dim_product, m.dim_date)
 
 
 def top_products_by_department(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five highest-revenue products inside each department."""
     m = _mart(spark, source_dir)
     return kpis.top_products_by_department(m.fact_orders, m.dim_product)
 
@@ -246,6 +263,7 @@ def dashboard_trend(spark: SparkSession, source_dir: str, grain: str = "month")
 
 
 def dashboard_trend_by_order_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue, orders and customers by real placement date."""
     raw = _raw(spark, source_dir)
     headers = current_order_headers(raw.shop_orders)
     m = build_mart_frames(spark, raw, headers=headers)
@@ -258,18 +276,22 @@ def dashboard_trend_by_order_date(spark: SparkSession, source_dir: str) -> DataF
 
 
 def orders_by_dow_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order and customer counts per weekday and hour of the current headers."""
     return behaviour.orders_by_dow_hour(_headers(spark, source_dir))
 
 
 def customer_order_cadence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distribution of days since the prior order over the current headers."""
     return behaviour.customer_order_cadence(_headers(spark, source_dir))
 
 
 def product_reorder_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per product: lines, flagged lines, repeat-purchase lines and their rate."""
     return behaviour.product_reorder_rate(_mart(spark, source_dir).fact_orders)
 
 
 def reorder_rate_by_department(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of repeat purchases per department."""
     m = _mart(spark, source_dir)
     return behaviour.reorder_rate_by_department(m.fact_orders, m.dim_product)
 
@@ -278,91 +300,111 @@ def reorder_rate_by_department(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def qa_grain(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Grain check: (order, product) pairs that occur more than once in the fact."""
     return quality.qa_grain(_mart(spark, source_dir).fact_orders)
 
 
 def qa_null_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Null profile of the fact's order, product, customer and date keys."""
     return quality.qa_null_rates(_mart(spark, source_dir).fact_orders)
 
 
 def qa_orphan_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact product keys missing from the product dimension, with row counts."""
     m = _mart(spark, source_dir)
     return quality.qa_orphan_products(m.fact_orders, m.dim_product)
 
 
 def qa_orphan_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact customer keys missing from the customer dimension, with row counts."""
     m = _mart(spark, source_dir)
     return quality.qa_orphan_customers(m.fact_orders, m.dim_customer)
 
 
 def qa_orphan_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact date keys missing from the calendar, with row counts."""
     m = _mart(spark, source_dir)
     return quality.qa_orphan_dates(m.fact_orders, m.dim_date)
 
 
 def qa_revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows whose revenue is missing or is not quantity times unit price."""
     return quality.qa_revenue_reconciliation(_mart(spark, source_dir).fact_orders)
 
 
 def qa_suspicious_prices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Up to 100 fact rows with a missing or non-positive price or revenue."""
     return quality.qa_suspicious_prices(_mart(spark, source_dir).fact_orders)
 
 
 def qa_basket_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Min, interpolated p50/p90/p99 and max of distinct products per order."""
     return quality.qa_basket_distribution(_mart(spark, source_dir).fact_orders)
 
 
 def qa_large_baskets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders with more than 100 distinct products, largest first, at most 100."""
     return quality.qa_large_baskets(_mart(spark, source_dir).fact_orders)
 
 
 def qa_quantity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quantity profile of the fact (passes when quantity is always 1)."""
     return quality.qa_quantity(_mart(spark, source_dir).fact_orders)
 
 
 def qa_missing_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows, and those without a date key."""
     return quality.qa_missing_dates(_mart(spark, source_dir).fact_orders)
 
 
 def qa_date_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First and last calendar date that has fact rows."""
     m = _mart(spark, source_dir)
     return quality.qa_date_range(m.fact_orders, m.dim_date)
 
 
 def qa_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One verdict row per data-quality check: violations and pass, warn, fail or info."""
     m = _mart(spark, source_dir)
     return quality.qa_report(m.fact_orders, m.dim_product, m.dim_customer, m.dim_date)
 
 
 def qa_reorder_flag_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact lines whose source reorder flag disagrees with the customer's history."""
     return quality.qa_reorder_flag_consistency(_mart(spark, source_dir).fact_orders)
 
 
 def qa_orphan_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Basket lines whose order has no header, per order (dropped by staging)."""
     raw = _raw(spark, source_dir)
     return quality.qa_orphan_lines(raw.shop_orders, raw.basket_lines)
 
 
 def qa_orders_without_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current headers that no basket line refers to (dropped by staging)."""
     raw = _raw(spark, source_dir)
     return quality.qa_orders_without_lines(current_order_headers(raw.shop_orders), raw.basket_lines)
 
 
 def qa_duplicate_raw_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeated rows and repeated keys in the three growing landing tables."""
     raw = _raw(spark, source_dir)
     return quality.qa_duplicate_raw_rows(raw.shop_orders, raw.basket_lines, raw.products)
 
 
 def qa_late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per landing day: headers and lines landing more than a day after the order."""
     raw = _raw(spark, source_dir)
     return quality.qa_late_arrivals(raw.shop_orders, raw.basket_lines, current_order_headers(raw.shop_orders))
 
 
 def qa_header_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current headers whose weekday or hour disagrees with their placement time."""
     return quality.qa_header_consistency(_headers(spark, source_dir))
 
 
 def qa_catalogue_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product names that collide once case and edge white space are ignored."""
     return quality.qa_catalogue_names(_raw(spark, source_dir).products)
 
 
@@ -370,18 +412,22 @@ def qa_catalogue_names(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_weekly_active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly active customers estimated with HyperLogLog (within 5%)."""
     m = _mart(spark, source_dir)
     return approximate.approx_weekly_active_customers(m.fact_orders, m.dim_date)
 
 
 def approx_basket_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Basket-size percentiles with a rank error of at most 1/10000."""
     return approximate.approx_basket_percentiles(_mart(spark, source_dir).fact_orders)
 
 
 def approx_distinct_customers_by_department(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct customers per department from merged HyperLogLog sketches."""
     m = _mart(spark, source_dir)
     return approximate.approx_distinct_customers_by_department(m.fact_orders, m.dim_product)
 
 
 def approx_heavy_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products in at least 1% of basket lines, from one frequent-items pass."""
     return approximate.approx_heavy_products(_raw(spark, source_dir).basket_lines)

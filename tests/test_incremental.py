@@ -75,7 +75,7 @@ def test_refresh_equals_full_rebuild_and_is_idempotent(spark):
     assert _same_rows(again, full.fact_orders)
     # Re-applying an already applied batch changes nothing either.
     same_day = utc_date("ingested_at") == F.lit(dt.date(2016, 3, 2))
-    store.apply_batch(raw.shop_orders.where(same_day), raw.basket_lines.where(same_day), "2016-03-02")
+    store.apply_batch(raw.shop_orders.where(same_day), raw.basket_lines.where(same_day), "landed-2016-03-02")
     assert _same_rows(store.fact(), full.fact_orders)
 
 

@@ -61,3 +61,14 @@ def test_only_bounded_tables_are_broadcast(spark, sf0001):
         assert "SortMergeJoin" in text
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_cohorts_scan_the_fact_once(stored):
+    text = plan(kpis.kpi_cohort_retention(stored.fact_orders, stored.dim_date))
+    assert text.count("mart/fact_orders") == 1 or text.count("mart.fact_orders") == 1
+
+
+def test_basket_queries_read_the_bucketed_fact_without_a_shuffle(stored):
+    text = plan(kpis.basket_sizes(stored.fact_orders))
+    assert "Bucketed: true" in text
+    assert "Exchange hashpartitioning(order_id" not in text

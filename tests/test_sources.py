@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import pytest
 
-from basketmart.sources.csv_load import HeaderMismatch, export_csv, load_raw_tables
+from basketmart.sources.csv_load import HeaderMismatch, export_csv, load_raw_tables, raw_products
 from basketmart.sources.storage import (
     PrimaryKeyViolation,
     Warehouse,
@@ -112,3 +112,11 @@ def test_read_raw_tables_types(spark, sf0001):
     assert dict(raw.base_prices.dtypes)["department_base_price"] == "decimal(10,2)"
     assert raw.shop_orders.where("ingested_at < timestamp'2014-01-01 00:00:00'").count() == 0
     assert isinstance(dt.date.today(), dt.date)
+
+
+def test_named_loader_reads_one_table(spark):
+    raw = _odd_raw(spark)
+    folder = tempfile.mkdtemp(prefix="csv-one-")
+    export_csv(raw.products, f"{folder}/products")
+    loaded = raw_products(spark, f"{folder}/products")
+    assert loaded.exceptAll(raw.products).count() == 0 and raw.products.exceptAll(loaded).count() == 0
