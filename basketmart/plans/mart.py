@@ -76,11 +76,10 @@ def build_mart(spark: SparkSession, raw: RawTables, warehouse: Warehouse, start:
 
     Layers are created if missing.  The calendar key is validated before it
     is written.  Staging is written first and the fact is built from the
-    stored staging table, so the header/line join runs once.  The fact is
-    stored bucketed by ``order_id``: basket-level KPIs and checks then
-    aggregate each bucket in place instead of shuffling the whole fact.  Every table is
-    replaced as a whole, so running twice, or again after a stop, leaves the
-    same five tables.
+    stored staging table, so the header/line join runs once.  The fact is not
+    bucketed: one hot order would make one bucket, and every read of it, a
+    single task.  Every table is replaced as a whole, so running twice, or
+    again after a stop, leaves the same five tables.
     """
     warehouse.ensure_layers()
     frames = build_mart_frames(spark, raw, start)
@@ -91,9 +90,7 @@ def build_mart(spark: SparkSession, raw: RawTables, warehouse: Warehouse, start:
     stored["dim_customer"] = warehouse.save(frames.dim_customer, "mart", "dim_customer")
     stored["stg_order_lines"] = warehouse.save(frames.stg_order_lines, "stg", "stg_order_lines")
     prices = product_unit_prices(stored["dim_product"], raw.base_prices)
-    stored["fact_orders"] = warehouse.save(
-        fact_orders(stored["stg_order_lines"], prices), "mart", "fact_orders", bucket_by="order_id"
-    )
+    stored["fact_orders"] = warehouse.save(fact_orders(stored["stg_order_lines"], prices), "mart", "fact_orders")
     return row_counts(spark, {name: stored[name] for name in MART_TABLES}, "table_name")
 
 

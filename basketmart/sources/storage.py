@@ -49,7 +49,9 @@ class Warehouse:
         column (``buckets`` files, default the session's shuffle partitions),
         so later aggregations and joins on it need no shuffle.  The bucket
         layout is recorded beside the table, so another session reads it back
-        with the same layout.
+        with the same layout.  Use it only for a column whose values are
+        spread evenly: every row of one value lands in one bucket, and each
+        bucket is written and read by a single task.
         """
         self.ensure_layers([layer])
         path = self.path(layer, name)
