@@ -94,8 +94,8 @@ def qa_revenue_reconciliation(fact: DataFrame) -> DataFrame:
     """Rows whose revenue is missing or differs from quantity x unit price.
 
     A NULL quantity with both money columns set makes the comparison NULL and
-    is not counted, as in the reference check; ``qa_report`` counts it under
-    the quantity check instead.
+    is not counted here; ``qa_report`` counts it under the quantity check
+    instead.
     """
     return fact.agg(
         F.count(F.lit(1)).alias("total_rows"),

@@ -19,7 +19,6 @@ RECOMMENDED_CONF = {
     # Split a hot join key even when the split costs an extra shuffle
     # downstream (a product can hold a tenth of all basket lines).
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 

@@ -22,6 +22,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._layouts: dict[tuple[str, str], tuple[str | None, int]] = {}
 
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
@@ -74,7 +75,7 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        self._write_spec(layer, name, None, 0)
+        self._layouts[(layer, name)] = (None, 0)
         self._register(layer, name, path)
         return self.read(layer, name)
 
@@ -83,18 +84,23 @@ class Warehouse:
         return f"`{layer}`.`{name}`"
 
     def _spec_path(self, layer: str, name: str) -> str:
-        return f"{self.root}/_layout/{layer}/{name}"
+        # Inside the table folder: readers skip names starting with "_", and
+        # replacing the table removes the layout along with the old files.
+        return f"{self.path(layer, name)}/_layout"
 
-    def _write_spec(self, layer: str, name: str, column: str | None, buckets: int) -> None:
+    def _write_spec(self, layer: str, name: str, column: str, buckets: int) -> None:
         spec = self.spark.createDataFrame([(column, buckets)], "bucket_column string, buckets int")
         spec.coalesce(1).write.mode("overwrite").parquet(self._spec_path(layer, name))
+        self._layouts[(layer, name)] = (column, buckets)
 
     def _spec(self, layer: str, name: str) -> tuple[str | None, int]:
-        try:
-            row = self.spark.read.parquet(self._spec_path(layer, name)).first()
-        except Exception:
-            return None, 0
-        return (row["bucket_column"], row["buckets"]) if row else (None, 0)
+        if (layer, name) not in self._layouts:
+            try:
+                row = self.spark.read.parquet(self._spec_path(layer, name)).first()
+            except Exception:
+                row = None
+            self._layouts[(layer, name)] = (row["bucket_column"], row["buckets"]) if row else (None, 0)
+        return self._layouts[(layer, name)]
 
     def _register(self, layer: str, name: str, path: str, column: str | None = None, buckets: int = 0) -> None:
         qualified = self._qualified(layer, name)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from basketmart.operators.sql import available, reference_sql
@@ -29,3 +31,34 @@ QUERIES = [name for name in available() if hasattr(jobs, name)]
 def test_query_matches_reference_sql(spark, sf001, name):
     df = getattr(jobs, name)(spark, sf001)
     compare(df, sf001, reference_sql(name), ordered=name in ORDERED)
+
+
+# The same comparison on the small tables with NULLs, repeated rows and
+# repeated keys, for a cross-section of the queries.
+ODD_QUERIES = [
+    "upsert_order_headers",
+    "build_dim_product",
+    "build_dim_customer",
+    "build_fact_orders",
+    "kpi_avg_basket_size",
+    "kpi_repeat_purchase_rate",
+    "kpi_top_product_names",
+    "kpi_cohort_retention",
+    "kpi_weekly_scorecard",
+    "qa_null_rates",
+    "qa_orphan_products",
+    "qa_report",
+    "qa_catalogue_names",
+    "qa_duplicate_raw_rows",
+    "qa_late_arrivals",
+    "validate_catalogue",
+]
+
+
+@pytest.mark.parametrize("name", ODD_QUERIES)
+def test_query_matches_reference_sql_on_odd_rows(spark, data_root, name):
+    odd = f"{data_root}/odd"
+    if not os.path.isdir(odd):
+        pytest.skip("no odd-row tables next to the scale folders")
+    df = getattr(jobs, name)(spark, odd)
+    compare(df, odd, reference_sql(name), ordered=name in ORDERED)
