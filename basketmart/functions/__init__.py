@@ -2,6 +2,7 @@
 
 from basketmart.functions.columns import (
     CALENDAR_START,
+    attach_one_row,
     dow_sunday_zero,
     half_up_2dp,
     iso_year_week,
@@ -16,6 +17,7 @@ from basketmart.functions.columns import (
 
 __all__ = [
     "CALENDAR_START",
+    "attach_one_row",
     "dow_sunday_zero",
     "half_up_2dp",
     "iso_year_week",

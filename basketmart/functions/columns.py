@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # First day of the calendar: date_id 1.
@@ -103,3 +103,18 @@ def utc_hour(instant_col: Column | str) -> Column:
     """An instant truncated to its UTC hour, still a TIMESTAMP."""
     micros = F.unix_micros(_col(instant_col))
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(_MICROS_PER_HOUR)))
+
+
+def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add the columns of a one-row aggregate (a global ``agg``) to every row of ``df``.
+
+    The one-row side is a global aggregate, which always has exactly one
+    row, so it is broadcast and equi-joined on a constant: each row of
+    ``df`` meets exactly one row, never a cartesian product.
+    """
+    key = "_one_row"
+    return (
+        df.withColumn(key, F.lit(1))
+        .join(F.broadcast(one_row.withColumn(key, F.lit(1))), key, "inner")
+        .drop(key)
+    )

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketmart.functions.columns import ratio
+from basketmart.functions.columns import attach_one_row, ratio
 
 
 def orders_by_dow_hour(headers: DataFrame) -> DataFrame:
@@ -21,14 +21,16 @@ def customer_order_cadence(headers: DataFrame) -> DataFrame:
     """Distribution of ``days_since_prior_order`` over the current headers.
 
     NULL (first orders, missing values) is one row; 30 means "30 or more".
-    The total for the share comes from a window over the handful of distinct
-    values, not over the headers.
+    The total for the share is a one-row count of the headers attached to
+    each value's row.
     """
     counted = headers.groupBy("days_since_prior_order").agg(F.count(F.lit(1)).alias("orders"))
-    total = F.sum("orders").over(Window.partitionBy())
-    return counted.select(
-        "days_since_prior_order", "orders", ratio("orders", total).alias("share")
-    ).orderBy(F.col("days_since_prior_order").asc_nulls_first())
+    total = headers.agg(F.count(F.lit(1)).alias("_total"))
+    return (
+        attach_one_row(counted, total)
+        .select("days_since_prior_order", "orders", ratio("orders", "_total").alias("share"))
+        .orderBy(F.col("days_since_prior_order").asc_nulls_first())
+    )
 
 
 def _reorder_counts(df: DataFrame) -> list[F.Column]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketmart.functions.columns import half_up_2dp, month_start, ratio, week_start
+from basketmart.functions.columns import attach_one_row, half_up_2dp, month_start, ratio, week_start
 from basketmart.operators.kpis import MONEY_SUM, dated_fact
 
 GRAINS = ("day", "week", "month")
@@ -33,7 +33,7 @@ def dashboard_kpi_cards(fact: DataFrame, min_orders: int = 2) -> DataFrame:
             "repeat_purchase_rate"
         )
     )
-    return order_totals.crossJoin(customer_totals).select(
+    return attach_one_row(order_totals, customer_totals).select(
         "total_revenue",
         "total_orders",
         ratio("total_revenue", "total_orders").alias("avg_order_value"),

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketmart.functions.columns import (
+    attach_one_row,
     dow_sunday_zero,
     half_up_2dp,
     ntz_micros,
@@ -301,7 +302,7 @@ def _duplicate_profile(df: DataFrame, table_name: str, key: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("versions"))
         .agg(F.count_if(F.col("versions") > 1).alias("repeated_keys"))
     )
-    return totals.crossJoin(repeated_keys).select(
+    return attach_one_row(totals, repeated_keys).select(
         F.lit(table_name).alias("table_name"),
         F.coalesce(F.col("total_rows"), F.lit(0)).cast("long").alias("total_rows"),
         F.col("distinct_rows").cast("long"),
