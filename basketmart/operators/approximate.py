@@ -7,6 +7,8 @@ partial sketches and only the sketches cross the network.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,10 +20,9 @@ from basketmart.operators.kpis import basket_sizes, dated_fact
 HLL_LG_K = 14
 # Greenwald-Khanna accuracy: rank error at most 1 / 10000 of the orders.
 QUANTILE_ACCURACY = 10_000
-# Frequent-items sketch: counters kept and items reported.  The estimate
-# error is a small multiple of N / HEAVY_TRACKED, far below 0.001 N.
+# Frequent-items sketch: counters kept (at least).  The estimate error is a
+# small multiple of N / HEAVY_TRACKED, far below 0.001 N.
 HEAVY_TRACKED = 20_000
-HEAVY_REPORTED = 1_000
 
 
 def _hll_estimate(sketch: F.Column) -> F.Column:
@@ -82,7 +83,11 @@ def approx_heavy_products(basket_lines: DataFrame, share: float = 0.01) -> DataF
     reported.  With the sketch error far below 0.001 N, every product at
     1.1 % is found and none below 0.9 % is.
     """
-    sketch = F.expr(f"approx_top_k(product_id, {HEAVY_REPORTED}, {HEAVY_TRACKED})")
+    # At most 1 / (0.9 share) products can hold 0.9 share of the lines, so
+    # reporting that many items never leaves out a product that qualifies.
+    reported = math.floor(1 / (0.9 * share)) + 1
+    tracked = max(HEAVY_TRACKED, 10 * reported)
+    sketch = F.expr(f"approx_top_k(product_id, {reported}, {tracked})")
     summary = basket_lines.agg(F.count(F.lit(1)).alias("n"), sketch.alias("top"))
     items = summary.select("n", F.explode("top").alias("item"))
     fields = items.select(

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from basketmart.operators import kpis, quality
+from basketmart.operators import dashboard, kpis, quality
 from basketmart.plans.mart import build_mart_frames
 from tests.fixtures import empty_fact, fault_fact, golden_raw
 
@@ -112,3 +112,8 @@ def test_empty_fact(spark, dims):
     assert quality.qa_suspicious_prices(f).count() == 0
     assert kpis.kpi_weekly_active_customers(f, dims.dim_date).count() == 0
     assert kpis.kpi_revenue_by_department(f, dims.dim_product).count() == 0
+
+
+def test_cards_on_an_empty_fact(spark):
+    cards = rows(dashboard.dashboard_kpi_cards(empty_fact(spark)))
+    assert cards == [(None, 0, None, None, None)]
