@@ -88,7 +88,9 @@ def simulated_unit_price(base_price: Column | str, product_id: Column | str) ->
 
 def ntz_micros(ntz_col: Column | str) -> Column:
     """Microseconds since 1970-01-01 of a wall-clock (TIMESTAMP_NTZ) value, read as UTC."""
-    epoch = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+    # A text literal cast to TIMESTAMP_NTZ is wall-clock time in every session
+    # time zone (a Python datetime literal would pass through the zone).
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     return F.timestamp_diff("MICROSECOND", epoch, _col(ntz_col).cast("timestamp_ntz"))
 
 

@@ -62,3 +62,26 @@ def test_query_matches_reference_sql_on_odd_rows(spark, data_root, name):
         pytest.skip("no odd-row tables next to the scale folders")
     df = getattr(jobs, name)(spark, odd)
     compare(df, odd, reference_sql(name), ordered=name in ORDERED)
+
+
+# Results must not depend on the session time zone: wall-clock placement
+# times are read as written and landing instants are bucketed in UTC.
+ZONE_SENSITIVE = [
+    "qa_late_arrivals",
+    "assign_order_dates_by_timestamp",
+    "build_dim_date",
+    "qa_header_consistency",
+    "dashboard_trend_by_order_date",
+    "qa_orphan_lines",
+]
+
+
+@pytest.mark.parametrize("name", ZONE_SENSITIVE)
+def test_results_do_not_depend_on_session_time_zone(spark, sf001, name):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        df = getattr(jobs, name)(spark, sf001)
+        compare(df, sf001, reference_sql(name), ordered=name in ORDERED)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
