@@ -148,3 +148,10 @@ def test_trend_grains(mart):
     assert [r[0] for r in weeks] == [D(2014, 12, 29), D(2015, 1, 5), D(2015, 1, 26), D(2015, 12, 28)]
     with pytest.raises(ValueError):
         dashboard.dashboard_trend(f, d, "year")
+
+
+def test_reorder_flag_against_history(mart):
+    # Customer 1 buys product 1 again in orders 101 and 103 and product 5
+    # again in order 102; the golden lines all carry reordered = 0.
+    got = rows(quality.qa_reorder_flag_consistency(mart.fact_orders))
+    assert got == [(12, 0, 3, 0, 3)]
