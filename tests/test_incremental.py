@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from basketmart.functions.columns import utc_date
 from basketmart.operators.headers import current_order_headers, merge_headers
-from basketmart.plans.incremental import IncrementalMart, refresh_mart_incremental
+from basketmart.plans.incremental import HeaderStore, IncrementalMart, refresh_mart_incremental
 from basketmart.plans.mart import build_mart_frames
 from basketmart.schemas import BASKET_LINES, SHOP_ORDERS
 from basketmart.streaming import jobs as streaming
@@ -94,3 +94,14 @@ def test_stream_restart_equals_full_rebuild(spark):
     raw.basket_lines.where(f"ingested_at >= {cut}").write.parquet(f"{landing}/l/b")
     second = streaming.run_fact_ingest(spark, f"{landing}/h/*", f"{landing}/l/*", raw, state)
     assert _same_rows(second, full.fact_orders)
+
+
+def test_header_store_merges_in_any_order_and_twice(spark):
+    raw = _with_late_data(spark)
+    h = raw.shop_orders
+    cut = "ingested_at < timestamp'2016-01-01 00:00:00'"
+    store = HeaderStore(spark, tempfile.mkdtemp(prefix="headers-"), buckets=4)
+    store.merge(h.where(f"NOT ({cut})"))
+    store.merge(h.where(cut))
+    store.merge(h.where(cut))
+    assert _same_rows(store.headers(), current_order_headers(h))
