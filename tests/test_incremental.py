@@ -105,3 +105,29 @@ def test_header_store_merges_in_any_order_and_twice(spark):
     store.merge(h.where(cut))
     store.merge(h.where(cut))
     assert _same_rows(store.headers(), current_order_headers(h))
+
+
+def test_landing_quality_counts_per_hour(spark):
+    raw = golden_raw(spark)
+    # Made-up landed lines: a NULL product, an unknown product, a line with no
+    # header and a repeated good line, over two landing hours.
+    hour = dt.datetime(2015, 3, 1, 10, tzinfo=UTC)
+    later = hour + dt.timedelta(hours=1, minutes=30)
+    lines = spark.createDataFrame(
+        [
+            (100, None, 1, 0, hour + dt.timedelta(minutes=5)),
+            (100, 4242, 2, 0, hour + dt.timedelta(minutes=10)),
+            (777, 1, 1, 0, hour + dt.timedelta(minutes=20)),
+            (101, 1, 1, 0, later),
+            (101, 1, 1, 0, later),
+        ],
+        BASKET_LINES,
+    )
+    landing = tempfile.mkdtemp(prefix="landing-q-")
+    lines.write.parquet(f"{landing}/l/a")
+    got = streaming.run_landing_quality(
+        spark, f"{landing}/l/*", raw.shop_orders, raw.products, tempfile.mkdtemp(prefix="lq-")
+    ).collect()
+    assert [tuple(r)[1:] for r in got] == [(3, 1, 1, 1), (2, 0, 0, 0)]
+    next_hour = hour + dt.timedelta(hours=1)
+    assert [r["landing_hour"].timestamp() for r in got] == [hour.timestamp(), next_hour.timestamp()]
