@@ -155,3 +155,25 @@ def test_reorder_flag_against_history(mart):
     # again in order 102; the golden lines all carry reordered = 0.
     got = rows(quality.qa_reorder_flag_consistency(mart.fact_orders))
     assert got == [(12, 0, 3, 0, 3)]
+
+
+def test_week_and_month_labels(mart):
+    from basketmart.operators.dimensions import calendar_month_view, calendar_week_view
+
+    weeks = {r["date"]: (r["week_start"], r["iso_year_week"]) for r in calendar_week_view(mart.dim_date).collect()}
+    assert weeks[D(2015, 1, 1)] == (D(2014, 12, 29), "2015-01")
+    assert weeks[D(2016, 1, 1)] == (D(2015, 12, 28), "2015-53")
+    assert weeks[D(2016, 12, 31)][1] == "2016-52"
+    months = {r["date"]: (r["month_start"], r["month_yyyy_mm"]) for r in calendar_month_view(mart.dim_date).collect()}
+    assert months[D(2015, 2, 14)] == (D(2015, 2, 1), "2015-02")
+
+
+def test_catalogue_rejects_complement_the_product_dimension(spark, mart):
+    from basketmart.operators.dimensions import validate_catalogue
+
+    raw = golden_raw(spark)
+    rejected = validate_catalogue(raw.products, raw.aisles, raw.departments, raw.base_prices)
+    assert rows(rejected) == [(7, 99, 1, "unknown_aisle")]
+    dropped = rejected.where("reason IN ('unknown_aisle', 'unknown_department')").select("product_id")
+    kept = raw.products.select("product_id").distinct().join(dropped, "product_id", "left_anti")
+    assert sorted(rows(kept)) == sorted(rows(mart.dim_product.select("product_id")))
