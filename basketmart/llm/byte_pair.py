@@ -11,31 +11,23 @@ from __future__ import annotations
 
 import base64
 import struct
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from basketmart.llm.common import arrow_batch, chunks_for_bpe, id_and_text, slices_by_size, strings
+from basketmart.llm.common import arrow_batch, id_and_text, slices_by_size, strings
+from basketmart.llm.word_cache import CachedEncoder, byte_names
 
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_CHUNKS = 300_000
 BATCH_CHARS = 4_000_000
 
 _BPE_MODEL, _NORMAL, _UNKNOWN = 2, 1, 2
 
 
-def byte_names() -> list[str]:
-    """A printable character for every byte: itself if printable, else the next one from U+0100 on."""
-    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    others = iter(range(0x100, 0x200))
-    return [chr(b) if b in printable else chr(next(others)) for b in range(256)]
-
-
 def _varint(value: int) -> bytes:
     out = bytearray()
     while value > 0x7F:
@@ -71,37 +63,22 @@ def serialise_model(tokens: list[bytes]) -> bytes:
 
 
 class BytePairCodec:
-    """Text to token ids and back for one vocabulary."""
+    """Text to token ids and back for one vocabulary; ids are little-endian unsigned 32-bit integers."""
 
     def __init__(self, tokens: list[bytes]):
+        names = byte_names()
         self.tokens = tokens
-        self._names = byte_names()
+        self.encode = CachedEncoder(self._encode_parts)
         self._model = sentencepiece.SentencePieceProcessor(model_proto=serialise_model(tokens))
-        self._split = regex.compile(SPLIT_PATTERN).findall
-        self._latin = str.maketrans({chr(b): name for b, name in enumerate(self._names)})
+        self._named = str.maketrans({chr(b): name for b, name in enumerate(names)})
         # Tokens that no chain of merges reaches still stand for a pre-token equal to them.
-        alone = self._model.encode(["".join(self._names[b] for b in t) for t in tokens], num_threads=1)
+        alone = self._model.encode(["".join(names[b] for b in t) for t in tokens], num_threads=1)
         self._whole = {tokens[i]: [i] for i, ids in enumerate(alone) if ids != [i]}
-        self._chunks: dict[str, bytes] = {}
-
-    def _encode_chunks(self, chunks: list[str]) -> None:
-        parts = [[p.encode("utf-8", "surrogatepass") for p in self._split(chunk)] for chunk in chunks]
-        flat = [part.decode("latin-1").translate(self._latin) for chunk in parts for part in chunk]
-        encoded = iter(self._model.encode(flat, num_threads=1))
-        for chunk, pieces in zip(chunks, parts):
-            ids = [i for part, found in zip(pieces, encoded) for i in self._whole.get(part, found)]
-            self._chunks[chunk] = np.array(ids, dtype="<u4").tobytes()
-
-    def encode(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers."""
-        chunks, known = chunks_for_bpe(text), self._chunks
-        new = [c for c in dict.fromkeys(chunks) if c not in known]
-        if len(known) + len(new) > CACHED_CHUNKS:
-            known.clear()
-            new = list(dict.fromkeys(chunks))
-        if new:
-            self._encode_chunks(new)
-        return b"".join(map(known.__getitem__, chunks))
+
+    def _encode_parts(self, parts: list[str]) -> list[bytes]:
+        raw = [part.encode() for part in parts]
+        found = self._model.encode([r.decode("latin-1").translate(self._named) for r in raw], num_threads=1)
+        return [array("I", self._whole.get(r, ids)).tobytes() for r, ids in zip(raw, found)]
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))

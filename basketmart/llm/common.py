@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_WORD_START = re.compile(r" (?=\S)")
-
-
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
@@ -49,15 +45,3 @@ def slices_by_size(sizes: Iterable[int], limit: int) -> Iterator[slice]:
         stop += 1
     if stop > start:
         yield slice(start, stop)
-
-
-def chunks_for_bpe(text: str) -> list[str]:
-    """Cut a text before every space that a visible character follows.
-
-    Byte-level BPE splits a text at these places anyway (the space belongs to
-    the word after it), so each chunk can be encoded alone and its ids reused
-    wherever it occurs again.
-    """
-    first, *rest = _WORD_START.split(text)
-    chunks = [" " + chunk for chunk in rest]
-    return [first, *chunks] if first else chunks

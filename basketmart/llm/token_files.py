@@ -13,6 +13,7 @@ holds them and a lost task is written again without leaving half a file.
 from __future__ import annotations
 
 import struct
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -23,12 +24,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from basketmart.llm.common import arrow_batch, chunks_for_bpe, id_and_text, strings
+from basketmart.llm.common import arrow_batch, id_and_text, strings
+from basketmart.llm.word_cache import CachedEncoder, byte_names
 
 BLOCK = 1024
 LANES = 32
 SEGMENT_TOKENS = 1 << 20
-CACHED_CHUNKS = 300_000
 _HEADER = struct.Struct("<4sIQ")
 _MAGIC = b"PFR1"
 
@@ -112,29 +113,17 @@ def decode_ids(data: bytes, start: int = 0, stop: int | None = None) -> np.ndarr
     return out.reshape(-1)[start - first * BLOCK : max(start, stop) - first * BLOCK]
 
 
-class _Encoder:
-    """Ids of whole texts, each distinct chunk encoded once per worker."""
-
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
-        self._known: dict[str, bytes] = {}
-
-    def __call__(self, text: str) -> bytes:
-        chunks, known = chunks_for_bpe(text), self._known
-        new = [c for c in dict.fromkeys(chunks) if c not in known]
-        if len(known) + len(new) > CACHED_CHUNKS:
-            known.clear()
-            new = list(dict.fromkeys(chunks))
-        if new:
-            encoded = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            known.update((c, np.array(e.ids, dtype="<u4").tobytes()) for c, e in zip(new, encoded))
-        return b"".join(map(known.__getitem__, chunks))
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> CachedEncoder:
+    """Encode with the merges of a byte-level BPE in the ``tokenizers`` JSON format."""
+    model = Tokenizer.from_str(definition).model
+    named = str.maketrans({chr(b): name for b, name in enumerate(byte_names())})
 
+    def encode_parts(parts: list[str]) -> list[bytes]:
+        tokens = [model.tokenize(part.encode().decode("latin-1").translate(named)) for part in parts]
+        return [array("I", [token.id for token in found]).tobytes() for found in tokens]
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> _Encoder:
-    return _Encoder(definition)
+    return CachedEncoder(encode_parts)
 
 
 SEGMENTS = pa.schema(

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import os
 import zlib
+from functools import cache
 
 import numpy as np
 import pytest
@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 from basketmart.llm import byte_pair, shard_packing, token_files
 from basketmart.llm.jobs import tokenizer_file
+from basketmart.llm.word_cache import SPLIT_PATTERN
 
 DOCS = "doc_id long, text string, token_ids string, shard int"
 # Made-up texts: odd spacing, scripts, special-token names and control characters.
@@ -32,11 +33,19 @@ TEXTS = [
 ]
 
 
+@cache
+def tokenizer(path):
+    """The library's own tokenizer, with special tokens as plain text."""
+    found = Tokenizer.from_file(path)
+    found.encode_special_tokens = True
+    return found
+
+
 @pytest.fixture(scope="module")
 def reference():
     tokens = byte_pair.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     ranks = {token: rank for rank, token in enumerate(tokens)}
-    return tiktoken.Encoding("own", pat_str=byte_pair.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 @pytest.fixture(scope="module")
@@ -44,8 +53,20 @@ def codec():
     return byte_pair.BytePairCodec(byte_pair.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken")))
 
 
+ODD_TEXT = st.text(st.one_of(st.sampled_from("    \n\t'sreab1é🙂\x1c"), st.characters(exclude_categories=["Cs"])))
+
+
+@settings(max_examples=300, deadline=None)
+@given(ODD_TEXT)
+def test_file_encoder_gives_the_ids_of_tokenizers(text):
+    path = tokenizer_file("byte_bpe_50k.json")
+    with open(path, encoding="utf-8") as file:
+        encode = token_files._encoder(file.read())
+    assert np.frombuffer(encode(text), "<u4").tolist() == tokenizer(path).encode(text, add_special_tokens=False).ids
+
+
 @settings(max_examples=300, deadline=None)
-@given(st.text(st.one_of(st.sampled_from(" \n\t'sreab1é🙂 \x1c "), st.characters(exclude_categories=["Cs"]))))
+@given(ODD_TEXT)
 def test_codec_gives_the_ids_of_tiktoken(codec, reference, text):
     ids = codec.encode(text)
     assert np.frombuffer(ids, "<u4").tolist() == reference.encode_ordinary(text)
@@ -55,7 +76,7 @@ def test_codec_gives_the_ids_of_tiktoken(codec, reference, text):
 def test_every_vocabulary_entry_keeps_its_own_id(codec, reference):
     for rank, token in enumerate(codec.tokens):
         text = token.decode("utf-8", "ignore")
-        if text.encode() == token and len(regex.findall(byte_pair.SPLIT_PATTERN, text)) == 1:
+        if text.encode() == token and len(regex.findall(SPLIT_PATTERN, text)) == 1:
             assert np.frombuffer(codec.encode(text), "<u4").tolist() == [rank]
 
 
@@ -87,14 +108,12 @@ def test_packed_ids_round_trip(ids, covered, start, length):
 
 
 def test_token_files_hold_all_ids_in_order(spark, tmp_path):
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+    path = tokenizer_file("byte_bpe_50k.json")
     docs = spark.createDataFrame([(i * 7 % 10, TEXTS[i * 7 % 10], "x", 1) for i in range(10)] + [(None, "z", "x", 1)], DOCS)
     token_files.write_token_files(docs.repartition(4), path, f"{tmp_path}/ids", end_id=2)
     start = 0
     for row in token_files.read_token_files(spark, f"{tmp_path}/ids").orderBy("doc_id").collect():
-        expected = [*tokenizer.encode(TEXTS[row.doc_id] or "", add_special_tokens=False).ids, 2]
+        expected = [*tokenizer(path).encode(TEXTS[row.doc_id] or "", add_special_tokens=False).ids, 2]
         assert (row.start, np.frombuffer(row.token_ids, "<u4").tolist()) == (start, expected)
         start += len(expected)
     token_files.write_token_files(docs.limit(0), path, f"{tmp_path}/none", end_id=2)
