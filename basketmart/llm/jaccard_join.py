@@ -154,6 +154,8 @@ def similar_documents(docs: DataFrame, n: int = 5, similarity: float = 0.8, reca
 
     buckets = sets.select("rep", F.explode("bands").alias("key"))
     shared = buckets.groupBy("key").agg(F.min("rep").alias("least"), F.count("*").alias("size")).where("size > 1")
+    # Stored, so that the join shuffles both sides anew and can split a frequent key.
+    shared = shared.checkpoint()
     candidates = buckets.join(shared, "key").select(F.col("rep").alias("u"), F.col("least").alias("v"))
     groups = connected_components(candidates).select(F.col("u").alias("rep"), F.col("v").alias("group"))
     groups = groups.unionAll(groups.select(F.col("group").alias("rep"), "group").distinct())

@@ -2,7 +2,7 @@
 
 A window of 50 words is a duplicate if it also starts in a document with a smaller
 ``doc_id``.  Comparing every document with every other one would never end, so
-texts meet by content.  Each window has an anchor, the 20-word sequence in it
+texts meet by content.  Each window has an anchor, the 10-word sequence in it
 with the smallest hash, and equal windows have equal anchors.  The windows
 around one anchor form a passage.
 
@@ -32,7 +32,7 @@ from basketmart.llm.suffixes import FmIndex
 from basketmart.session import ensure_checkpoint_dir
 
 WINDOW = 50
-ANCHOR = 20
+ANCHOR = 10
 BLOCK_WORDS = 250_000
 FREQUENT = 2_000
 BATCH_BYTES = 8 << 20
@@ -186,6 +186,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         )
         .where("first_doc < last_doc")
         .select("anchor", "first_doc", (F.col("one") != F.col("other")).alias("differ"))
+        # Stored, so that the join below shuffles both sides anew and can split a frequent anchor.
+        .checkpoint()
     )
     passages = passages.join(shared, "anchor").checkpoint()
 
