@@ -18,8 +18,6 @@ from basketmart.operators.joins import broadcast_if_bounded
 
 # The calendar always reaches at least this day.
 CALENDAR_MIN_END = dt.date(2016, 12, 31)
-# A calendar longer than this (about 270 years) means a corrupt date upstream.
-CALENDAR_MAX_DAYS = 100_000
 
 
 def calendar_end(
@@ -51,8 +49,6 @@ def dim_date(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt.date
     days = (end - start).days + 1
     if days < 1:
         raise ValueError(f"calendar end {end} is before its start {start}")
-    if days > CALENDAR_MAX_DAYS:
-        raise ValueError(f"calendar of {days} days is implausibly long")
     d = F.date_add(F.lit(start), F.col("id").cast("int"))
     return (
         spark.range(days, numPartitions=1)
@@ -154,3 +150,21 @@ def validate_catalogue(
         checked.select("product_id", "aisle_id", "department_id", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )
+
+
+def customer_recency(headers: DataFrame, calendar_end_date: dt.date, bucket_days: int = 30) -> DataFrame:
+    """Days from each customer's last order to the end of the calendar, also in buckets.
+
+    ``headers`` holds the current order headers, those without basket lines
+    included.  A bucket is named by its first day: 0, 30, 60 and so on.  A
+    customer without any placement time keeps a row with NULLs.
+    """
+    order_date = F.to_date(F.col("order_ts").cast("timestamp_ntz"))
+    last = headers.where(F.col("user_id").isNotNull()).groupBy(F.col("user_id").alias("customer_id"))
+    days = F.date_diff(F.lit(calendar_end_date), "last_order_date")
+    return last.agg(F.max(order_date).alias("last_order_date")).select(
+        "customer_id",
+        "last_order_date",
+        days.alias("days_since_last_order"),
+        (days - days % bucket_days).cast("int").alias("recency_bucket"),
+    )

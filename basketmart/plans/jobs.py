@@ -19,7 +19,7 @@ from basketmart.plans.mart import Mart, build_mart_frames, read_mart
 from basketmart.plans.mart import build_mart as build_and_store_mart
 from basketmart.session import apply_recommended_conf, ensure_checkpoint_dir, warehouse_for
 from basketmart.sources.storage import Warehouse, enforce_primary_key, publish_view
-from basketmart.sources.tables import RawTables, read_raw_tables
+from basketmart.sources.tables import RawTables, read_raw_table, read_raw_tables
 
 
 def _raw(spark: SparkSession, source_dir: str) -> RawTables:
@@ -80,6 +80,12 @@ def build_dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     return _warehouse(spark, source_dir).save(_mart(spark, source_dir).dim_customer, "mart", "dim_customer")
 
 
+def kpi_customer_recency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days since each customer's last order, in buckets, to see who drifts away."""
+    end = dimensions.calendar_end(read_raw_table(spark, source_dir, "shop_orders"))
+    return dimensions.customer_recency(_headers(spark, source_dir), end)
+
+
 def build_fact_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the fact ``mart.fact_orders``."""
     return _warehouse(spark, source_dir).save(_mart(spark, source_dir).fact_orders, "mart", "fact_orders")

@@ -6,7 +6,8 @@ import hashlib
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -77,3 +78,13 @@ def warehouse_for(spark: SparkSession, source_dir: str) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder below the shared folder (one per run)."""
     return f"{shared_dir(spark)}/basketmart/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def read_parquet_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if nothing was written there; any other failure to read is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise

@@ -13,6 +13,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketmart.session import read_parquet_if_written
+
 LAYERS = ("raw", "stg", "mart")
 
 
@@ -95,10 +97,8 @@ class Warehouse:
 
     def _spec(self, layer: str, name: str) -> tuple[str | None, int]:
         if (layer, name) not in self._layouts:
-            try:
-                row = self.spark.read.parquet(self._spec_path(layer, name)).first()
-            except Exception:
-                row = None
+            spec = read_parquet_if_written(self.spark, self._spec_path(layer, name))
+            row = spec.first() if spec is not None else None
             self._layouts[(layer, name)] = (row["bucket_column"], row["buckets"]) if row else (None, 0)
         return self._layouts[(layer, name)]
 
@@ -124,11 +124,7 @@ class Warehouse:
         return self.spark.table(self._qualified(layer, name))
 
     def exists(self, layer: str, name: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(layer, name)).schema
-        except Exception:
-            return False
-        return True
+        return read_parquet_if_written(self.spark, self.path(layer, name)) is not None
 
 
 def materialize_table(

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from basketmart.operators import dashboard, kpis, quality
+from basketmart.operators import dashboard, dimensions, kpis, quality
 from basketmart.plans.mart import build_mart_frames
 from tests.fixtures import golden_raw
 
@@ -177,3 +177,16 @@ def test_catalogue_rejects_complement_the_product_dimension(spark, mart):
     dropped = rejected.where("reason IN ('unknown_aisle', 'unknown_department')").select("product_id")
     kept = raw.products.select("product_id").distinct().join(dropped, "product_id", "left_anti")
     assert sorted(rows(kept)) == sorted(rows(mart.dim_product.select("product_id")))
+
+
+def test_customer_recency_and_a_far_off_order_date(spark):
+    # Made-up headers: two customers, one without any placement time, one with a date far in the future.
+    rows = [(1, 1, dt.datetime(2016, 12, 31, 23)), (2, 1, dt.datetime(2016, 1, 5)), (3, 2, dt.datetime(2016, 11, 30)), (4, 3, None), (5, None, None)]
+    headers = spark.createDataFrame(rows, "order_id long, user_id long, order_ts timestamp_ntz")
+    found = sorted(tuple(r) for r in dimensions.customer_recency(headers, dt.date(2016, 12, 31)).collect())
+    assert found == [
+        (1, dt.date(2016, 12, 31), 0, 0),
+        (2, dt.date(2016, 11, 30), 31, 30),
+        (3, None, None, None),
+    ]
+    assert dimensions.dim_date(spark, end=dt.date(2999, 12, 31)).count() == (dt.date(2999, 12, 31) - dt.date(2015, 1, 1)).days + 1

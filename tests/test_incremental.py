@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
 from pyspark.sql import functions as F
 
 from basketmart.functions.columns import utc_date
+from basketmart.operators import kpis
 from basketmart.operators.headers import current_order_headers, merge_headers
 from basketmart.plans.incremental import HeaderStore, IncrementalMart, refresh_mart_incremental
 from basketmart.plans.mart import build_mart_frames
@@ -79,6 +81,50 @@ def test_refresh_equals_full_rebuild_and_is_idempotent(spark):
     assert _same_rows(store.fact(), full.fact_orders)
 
 
+def test_refresh_takes_rows_that_land_later_on_the_same_day(spark):
+    raw = _with_late_data(spark)
+    noon = "ingested_at < timestamp'2016-03-02 12:00:00'"
+    # Made-up afternoon rows: another line and a corrected header of order 101.
+    line = spark.createDataFrame([(101, 5, 9, 0, dt.datetime(2016, 3, 2, 17, tzinfo=UTC))], BASKET_LINES)
+    header = raw.shop_orders.where("order_id = 101").limit(1).withColumn(
+        "ingested_at", F.lit(dt.datetime(2016, 3, 2, 18, tzinfo=UTC)).cast("timestamp")
+    )
+    later = raw.with_tables(
+        shop_orders=raw.shop_orders.unionByName(header), basket_lines=raw.basket_lines.unionByName(line)
+    )
+    morning = later.with_tables(shop_orders=later.shop_orders.where(noon), basket_lines=later.basket_lines.where(noon))
+    root = tempfile.mkdtemp(prefix="refresh-")
+    refresh_mart_incremental(spark, morning, root, dt.datetime(2015, 12, 31, tzinfo=UTC))
+    # The second run also names a later watermark, which must not open a gap.
+    fact = refresh_mart_incremental(spark, later, root, dt.datetime(2016, 3, 4, tzinfo=UTC))
+    assert _same_rows(fact, build_mart_frames(spark, later).fact_orders)
+
+
+def test_newest_version_survives_an_unfinished_write(spark):
+    store = IncrementalMart(spark, tempfile.mkdtemp(prefix="versions-"))
+    assert store.newest_version("daily") is None
+    store.write_version(spark.range(3), "daily", "epoch-1")
+    store.write_version(spark.range(5), "daily", "epoch-2")
+    # What a stop in the middle of the next write leaves: a folder without finished files.
+    os.makedirs(f"{store.root}/daily/batch_id=epoch-3/_temporary")
+    assert store.newest_version("daily").count() == 5
+    assert store.newest_version("daily", before="epoch-2").count() == 3
+
+
+def test_period_tables_follow_the_stream_over_a_restart(spark):
+    raw = _with_late_data(spark)
+    full = build_mart_frames(spark, raw)
+    headers = current_order_headers(raw.shop_orders)
+    landing, state = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="periods-")
+    for part, where in (("a", "ingested_at < '2016-01-01'"), ("b", "ingested_at >= '2016-01-01'")):
+        raw.shop_orders.where(where).write.parquet(f"{landing}/h/{part}")
+        raw.basket_lines.where(where).write.parquet(f"{landing}/l/{part}")
+        daily = streaming.run_daily_revenue(spark, f"{landing}/h/*", f"{landing}/l/*", raw, f"{state}/d")
+        weekly = streaming.run_weekly_active_customers(spark, f"{landing}/h/*", f"{landing}/l/*", raw, f"{state}/w")
+    assert _same_rows(daily, streaming.daily_revenue(full.fact_orders, headers))
+    assert _same_rows(weekly, kpis.kpi_weekly_active_customers(full.fact_orders, full.dim_date))
+
+
 def test_stream_restart_equals_full_rebuild(spark):
     raw = _with_late_data(spark)
     full = build_mart_frames(spark, raw)
@@ -100,10 +146,10 @@ def test_header_store_merges_in_any_order_and_twice(spark):
     raw = _with_late_data(spark)
     h = raw.shop_orders
     cut = "ingested_at < timestamp'2016-01-01 00:00:00'"
-    store = HeaderStore(spark, tempfile.mkdtemp(prefix="headers-"), buckets=4)
-    store.merge(h.where(f"NOT ({cut})"))
-    store.merge(h.where(cut))
-    store.merge(h.where(cut))
+    store = HeaderStore(spark, tempfile.mkdtemp(prefix="headers-"))
+    store.merge(h.where(f"NOT ({cut})"), "epoch-1")
+    store.merge(h.where(cut), "epoch-0")
+    store.merge(h.where(cut), "epoch-0")
     assert _same_rows(store.headers(), current_order_headers(h))
 
 

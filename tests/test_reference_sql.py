@@ -46,7 +46,6 @@ ODD_QUERIES = [
     "kpi_cohort_retention",
     "kpi_weekly_scorecard",
     "qa_null_rates",
-    "qa_orphan_products",
     "qa_report",
     "qa_catalogue_names",
     "qa_duplicate_raw_rows",

@@ -9,7 +9,8 @@ from decimal import Decimal
 
 import pytest
 
-from basketmart.sources.csv_load import HeaderMismatch, export_csv, load_raw_tables, raw_products
+from basketmart.schemas import RAW_SCHEMAS
+from basketmart.sources.csv_load import HeaderMismatch, export_csv, load_raw_tables, parse_csv, raw_products
 from basketmart.sources.storage import (
     PrimaryKeyViolation,
     Warehouse,
@@ -120,3 +121,23 @@ def test_named_loader_reads_one_table(spark):
     export_csv(raw.products, f"{folder}/products")
     loaded = raw_products(spark, f"{folder}/products")
     assert loaded.exceptAll(raw.products).count() == 0 and raw.products.exceptAll(loaded).count() == 0
+
+
+def test_each_file_is_read_by_its_own_header(spark):
+    folder = tempfile.mkdtemp(prefix="csv-order-")
+    # Made-up exports whose columns stand in different orders; the last file has a bad id.
+    files = {
+        "a": "product_id,product_name,aisle_id,department_id\n1,Apple,10,2\n",
+        "b": "department_id,aisle_id,product_name,product_id\n3,20,Pear,2\n",
+        "c": 'product_id,product_name,aisle_id,department_id\nseven,"Plum, red",30,4\n',
+    }
+    for name, text in files.items():
+        with open(f"{folder}/{name}.csv", "w", encoding="utf-8") as file:
+            file.write(text)
+    rows = parse_csv(spark, folder, RAW_SCHEMAS["products"]).orderBy("aisle_id").collect()
+    assert [(r.product_id, r.aisle_id, r.department_id) for r in rows] == [(1, 10, 2), (2, 20, 3), (None, 30, 4)]
+    assert (rows[2]["_reason"], rows[2]["_line"]) == ("unparseable product_id", 'seven,"Plum, red",30,4')
+    with open(f"{folder}/d.csv", "w", encoding="utf-8") as file:
+        file.write("product_id,name,aisle_id,department_id\n9,Fig,1,1\n")
+    with pytest.raises(HeaderMismatch, match="d.csv"):
+        parse_csv(spark, folder, RAW_SCHEMAS["products"])
