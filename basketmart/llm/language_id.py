@@ -148,10 +148,16 @@ def train_language_model(labelled: DataFrame, per_language: int = 1_000, max_cha
     characters, are not picked.  This bounds what the driver holds.  With no usable
     row, every prediction is undetermined.
     """
-    picked = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    usable = labelled.select("doc_id", "lang", "text").where(
+        F.col("lang").isNotNull() & (F.length("text") <= max_chars)
+    )
+    # One row per language is broadcast.  A first cut by hash leaves about twice the rows needed, so no frequent language is shuffled whole.
+    counts = usable.groupBy("lang").agg(F.count("*").alias("rows"))
+    share = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
+    picked = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", "lang"), "doc_id")
     sample = (
-        labelled.select("doc_id", "lang", "text")
-        .where(F.col("lang").isNotNull() & (F.length("text") <= max_chars))
+        usable.join(F.broadcast(counts), "lang")
+        .where(share * F.col("rows") < 2 * per_language)
         .withColumn("place", F.row_number().over(picked))
         .where(F.col("place") <= per_language)
         .orderBy("lang", "place")
