@@ -8,7 +8,7 @@ from collections.abc import Callable
 import regex
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_WORDS = 600_000
+CACHED_WORDS = 1_000_000
 
 _WORD_START = re.compile(r" (?=\S)")
 _WIDE_SPACE = re.compile(r" \s")
