@@ -7,13 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketmart.functions.columns import (
-    CALENDAR_START,
-    dow_sunday_zero,
-    iso_year_week,
-    month_start,
-    week_start,
-)
+from basketmart.functions.columns import CALENDAR_START, dow_sunday_zero
 from basketmart.operators.joins import broadcast_if_bounded
 
 # The calendar always reaches at least this day.
@@ -65,24 +59,29 @@ def dim_date(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt.date
     )
 
 
+# Columns of the two calendar views, shared by the DataFrames and the stored views.
+MONTH_VIEW_COLUMNS = (
+    "date_id",
+    "date",
+    "CAST(trunc(date, 'month') AS DATE) AS month_start",
+    "date_format(date, 'yyyy-MM') AS month_yyyy_mm",
+)
+WEEK_VIEW_COLUMNS = (
+    "date_id",
+    "date",
+    "CAST(trunc(date, 'week') AS DATE) AS week_start",
+    "concat(extract(YEAROFWEEK FROM date), '-', lpad(weekofyear(date), 2, '0')) AS iso_year_week",
+)
+
+
 def calendar_month_view(dim_date_df: DataFrame) -> DataFrame:
     """Month bucket and ``YYYY-MM`` label for every calendar day."""
-    return dim_date_df.select(
-        "date_id",
-        "date",
-        month_start("date").alias("month_start"),
-        F.date_format("date", "yyyy-MM").alias("month_yyyy_mm"),
-    )
+    return dim_date_df.selectExpr(*MONTH_VIEW_COLUMNS)
 
 
 def calendar_week_view(dim_date_df: DataFrame) -> DataFrame:
     """Monday week bucket and ISO year-week label for every calendar day."""
-    return dim_date_df.select(
-        "date_id",
-        "date",
-        week_start("date").alias("week_start"),
-        iso_year_week("date").alias("iso_year_week"),
-    )
+    return dim_date_df.selectExpr(*WEEK_VIEW_COLUMNS)
 
 
 def dim_product(products: DataFrame, aisles: DataFrame, departments: DataFrame) -> DataFrame:

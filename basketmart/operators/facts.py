@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -70,14 +71,15 @@ def product_unit_prices(dim_product_df: DataFrame, base_prices: DataFrame) -> Da
     )
 
 
-def fact_orders(stg: DataFrame, unit_prices: DataFrame) -> DataFrame:
+def fact_orders(stg: DataFrame, unit_prices: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Fact rows at grain (order, product), one per staged line.
 
     Nothing is deduplicated, so repeated lines reach the grain check.  The
     price join is a left join: lines with a NULL, unknown or unpriced product
     keep a NULL price and revenue for the reconciliation check.  The price
     table grows with the catalogue, so Spark chooses the join strategy from its
-    size; a hot product is split by adaptive skew-join handling.
+    size; a hot product is split by adaptive skew-join handling.  ``carry``
+    names staged columns to keep beside the fact's own.
     """
     priced = stg.join(unit_prices.select("product_id", "unit_price"), "product_id", "left")
     quantity = F.lit(1).cast("int")
@@ -95,4 +97,5 @@ def fact_orders(stg: DataFrame, unit_prices: DataFrame) -> DataFrame:
         "order_dow",
         "order_hour_of_day",
         "days_since_prior_order",
-    ).select(FACT_COLUMNS)
+        *carry,
+    ).select(*FACT_COLUMNS, *carry)

@@ -12,10 +12,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketmart.operators import approximate, behaviour, dashboard, dimensions, facts, kpis, quality
+from basketmart.operators import (
+    affinity,
+    approximate,
+    behaviour,
+    clean_fact,
+    dashboard,
+    dimensions,
+    facts,
+    kpis,
+    next_basket,
+    quality,
+    restatement,
+)
 from basketmart.operators.headers import current_order_headers, merge_headers
 from basketmart.plans import packs
-from basketmart.plans.mart import Mart, build_mart_frames, read_mart
+from basketmart.plans.mart import Mart, build_mart_frames, read_mart, row_counts
 from basketmart.plans.mart import build_mart as build_and_store_mart
 from basketmart.session import apply_recommended_conf, ensure_checkpoint_dir, warehouse_for
 from basketmart.sources.storage import Warehouse, enforce_primary_key, publish_view
@@ -129,6 +141,32 @@ def calendar_week_view(spark: SparkSession, source_dir: str) -> DataFrame:
     return publish_view(dimensions.calendar_week_view(_mart(spark, source_dir).dim_date), "v_date_week")
 
 
+def publish_calendar_views(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the calendar and publish its month and week views for every session of the catalogue."""
+    build_dim_date(spark, source_dir)
+    warehouse = _warehouse(spark, source_dir)
+    views = {
+        "v_date_month": warehouse.save_view("mart", "v_date_month", "dim_date", dimensions.MONTH_VIEW_COLUMNS),
+        "v_date_week": warehouse.save_view("mart", "v_date_week", "dim_date", dimensions.WEEK_VIEW_COLUMNS),
+    }
+    return row_counts(spark, views, "view_name")
+
+
+def build_clean_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the rows that pass every check as ``mart.fact_clean``, the others with a reason as ``mart.fact_rejected``.
+
+    ``mart.fact_orders`` stays as it is.
+    """
+    raw, warehouse = _raw(spark, source_dir), _warehouse(spark, source_dir)
+    m = build_mart_frames(spark, raw)
+    prices = facts.product_unit_prices(m.dim_product, raw.base_prices)
+    fact = facts.fact_orders(m.stg_order_lines, prices, carry=["line_ingested_at"])
+    # Checked once, then written to two tables.
+    checked = clean_fact.checked_fact(fact, m.dim_product, m.dim_date).checkpoint()
+    warehouse.save(checked.where("reason IS NOT NULL"), "mart", "fact_rejected")
+    return warehouse.save(checked.where("reason IS NULL").drop("reason"), "mart", "fact_clean")
+
+
 def assign_order_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Synthetic order dates of the current headers."""
     return facts.assign_order_dates(_headers(spark, source_dir))
@@ -414,6 +452,48 @@ def qa_catalogue_names(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.qa_catalogue_names(_raw(spark, source_dir).products)
 
 
+# --- customers and baskets -------------------------------------------------------
+
+
+def kpi_weekly_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly revenue and orders as known at the week's close and as they stand now."""
+    raw = _raw(spark, source_dir)
+    products = dimensions.dim_product(raw.products, raw.aisles, raw.departments)
+    prices = facts.product_unit_prices(products, raw.base_prices)
+    return restatement.kpi_weekly_restatement(raw.shop_orders, raw.basket_lines, prices)
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product pairs found in at least 20 baskets, with confidence and lift."""
+    raw = _raw(spark, source_dir)
+    ensure_checkpoint_dir(spark)
+    stg = facts.stg_order_lines(current_order_headers(raw.shop_orders), raw.basket_lines)
+    products = dimensions.dim_product(raw.products, raw.aisles, raw.departments)
+    return affinity.products_bought_together(affinity.basket_products(stg, products).checkpoint())
+
+
+def predict_next_basket(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chance that each product a customer bought before is in the last order, beside what happened.
+
+    Learns from each customer's second-last order.  Also stores
+    ``mart.next_basket``, the chances for every customer's coming order learned
+    from all orders, and ``mart.next_basket_quality``, the log loss reached and
+    that of a constant share.
+    """
+    raw, warehouse = _raw(spark, source_dir), _warehouse(spark, source_dir)
+    stg = facts.stg_order_lines(current_order_headers(raw.shop_orders), raw.basket_lines)
+    bought = next_basket.purchases(stg).checkpoint()
+    earlier, last = next_basket.split_last_order(bought)
+    before, second_last = next_basket.split_last_order(earlier)
+    model = next_basket.train(next_basket.labelled(next_basket.history_features(before), second_last).checkpoint())
+    tested = next_basket.labelled(next_basket.history_features(earlier), last).checkpoint()
+    predicted = next_basket.with_probability(model, tested)
+    warehouse.save(next_basket.log_loss(predicted), "mart", "next_basket_quality")
+    coming = next_basket.with_probability(next_basket.train(tested), next_basket.history_features(bought))
+    warehouse.save(coming.select("customer_id", "product_id", "probability"), "mart", "next_basket")
+    return predicted.select("customer_id", "product_id", "bought", "probability")
+
+
 # --- approximate ------------------------------------------------------------------
 
 

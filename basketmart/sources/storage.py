@@ -123,6 +123,20 @@ class Warehouse:
         self._register(layer, name, self.path(layer, name), column, buckets)
         return self.spark.table(self._qualified(layer, name))
 
+    def save_view(self, layer: str, name: str, table: str, columns: Sequence[str]) -> DataFrame:
+        """Create or replace the lasting view ``layer.name`` over the stored ``layer.table``.
+
+        Every session on the same catalogue can read it by name, and it shows
+        whatever the table holds at that time.  A session that has read the
+        table before it was replaced runs ``REFRESH TABLE`` first, as for any
+        stored table.
+        """
+        view = self._qualified(layer, name)
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(columns)} FROM {self._qualified(layer, table)}"
+        )
+        return self.spark.table(view)
+
     def exists(self, layer: str, name: str) -> bool:
         return read_parquet_if_written(self.spark, self.path(layer, name)) is not None
 
