@@ -21,11 +21,11 @@ def customer_order_cadence(headers: DataFrame) -> DataFrame:
     """Distribution of ``days_since_prior_order`` over the current headers.
 
     NULL (first orders, missing values) is one row; 30 means "30 or more".
-    The total for the share is a one-row count of the headers attached to
-    each value's row.
+    The total for the share is summed over the few counted values, so the
+    headers are reduced once.
     """
     counted = headers.groupBy("days_since_prior_order").agg(F.count(F.lit(1)).alias("orders"))
-    total = headers.agg(F.count(F.lit(1)).alias("_total"))
+    total = counted.agg(F.sum("orders").alias("_total"))
     return (
         attach_one_row(counted, total)
         .select("days_since_prior_order", "orders", ratio("orders", "_total").alias("share"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketmart.functions.columns import attach_one_row, half_up_2dp, month_start, ratio, week_start
+from basketmart.functions.columns import half_up_2dp, month_start, ratio, week_start
 from basketmart.operators.kpis import MONEY_SUM, dated_fact
 
 GRAINS = ("day", "week", "month")
@@ -14,26 +14,30 @@ GRAINS = ("day", "week", "month")
 def dashboard_kpi_cards(fact: DataFrame, min_orders: int = 2) -> DataFrame:
     """The five headline KPIs in one row.
 
-    Orders are reduced once (revenue and distinct products per order) and
-    customers once (distinct orders per customer); the two one-row totals are
-    then combined.  Values equal the individual KPI operators.
+    One chain over the fact: lines are reduced to orders (revenue, distinct
+    products, customer), orders to customers, and customers to the totals.  All
+    lines of an order carry the order's one customer.  Values equal the
+    individual KPI operators.
     """
     per_order = fact.groupBy("order_id").agg(
-        F.sum("revenue").alias("revenue"), F.countDistinct("product_id").alias("items")
+        F.sum("revenue").alias("revenue"),
+        F.countDistinct("product_id").alias("items"),
+        F.max("customer_id").alias("customer_id"),
     )
-    order_totals = per_order.agg(
+    per_customer = per_order.groupBy("customer_id").agg(
+        F.sum("revenue").alias("revenue"),
+        F.count("order_id").alias("orders"),
+        F.sum("items").alias("items"),
+        F.count(F.lit(1)).alias("baskets"),
+    )
+    totals = per_customer.agg(
         F.sum("revenue").cast(MONEY_SUM).alias("total_revenue"),
-        F.count("order_id").alias("total_orders"),
+        F.coalesce(F.sum("orders"), F.lit(0)).alias("total_orders"),
         F.sum("items").alias("item_total"),
-        F.count(F.lit(1)).alias("basket_count"),
-    )
-    per_customer = fact.groupBy("customer_id").agg(F.countDistinct("order_id").alias("orders"))
-    customer_totals = per_customer.agg(
-        ratio(F.count_if(F.col("orders") >= min_orders), F.count(F.lit(1))).alias(
-            "repeat_purchase_rate"
-        )
+        F.sum("baskets").alias("basket_count"),
+        ratio(F.count_if(F.col("orders") >= min_orders), F.count(F.lit(1))).alias("repeat_purchase_rate"),
     )
-    return attach_one_row(order_totals, customer_totals).select(
+    return totals.select(
         "total_revenue",
         "total_orders",
         ratio("total_revenue", "total_orders").alias("avg_order_value"),

@@ -267,24 +267,25 @@ def kpi_orders_per_active_customer(fact: DataFrame, dim_date_df: DataFrame) -> D
 def kpi_weekly_scorecard(fact: DataFrame, dim_date_df: DataFrame) -> DataFrame:
     """One weekly row: revenue, orders, active customers, order value, basket size.
 
-    Orders are reduced first (one row per order and week: revenue, items and
-    customers), so the weekly aggregate works on orders, not lines.
+    Orders are reduced first (revenue, items and customer per order and week),
+    so the weekly aggregate works on orders, not lines, and the fact is read
+    once.  All lines of an order carry the order's one customer.
     """
     dated = dated_fact(fact, dim_date_df, "order_id", "product_id", "customer_id", "revenue")
-    week = week_start("date").alias("week_start")
-    per_order = dated.groupBy(week, "order_id").agg(
+    per_order = dated.groupBy(week_start("date").alias("week_start"), "order_id").agg(
         F.sum("revenue").alias("revenue"),
         F.countDistinct("product_id").alias("items"),
+        F.max("customer_id").alias("customer_id"),
     )
-    per_week_orders = per_order.groupBy("week_start").agg(
-        _money_sum().alias("revenue"),
-        F.count("order_id").alias("orders"),
-        F.sum("items").alias("items"),
-        F.count(F.lit(1)).alias("baskets"),
-    )
-    customers = dated.groupBy(week).agg(F.countDistinct("customer_id").alias("active_customers"))
     return (
-        per_week_orders.join(customers, "week_start", "inner")
+        per_order.groupBy("week_start")
+        .agg(
+            _money_sum().alias("revenue"),
+            F.count("order_id").alias("orders"),
+            F.sum("items").alias("items"),
+            F.count(F.lit(1)).alias("baskets"),
+            F.countDistinct("customer_id").alias("active_customers"),
+        )
         .select(
             "week_start",
             "revenue",

@@ -7,14 +7,13 @@ verdict row per check; the scalar checks share a single pass over the fact.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketmart.functions.columns import (
-    attach_one_row,
     dow_sunday_zero,
     half_up_2dp,
     ntz_micros,
@@ -201,9 +200,14 @@ def qa_report(
     dim_date_df: DataFrame,
     expected_range: tuple[dt.date, dt.date] | None = None,
     large_basket_threshold: int = 100,
+    evidence: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
     """One verdict row per check: ``check_id``, ``violations``, ``status``.
 
+    ``fact`` is read several times, so pass a stored table.  ``evidence`` may
+    hold stored rows of the grain and orphan checks by name; they are counted
+    instead of running these checks again.
+
     Status is ``pass`` at zero violations, otherwise ``warn`` for the two
     sampling checks (Q4b, Q5b) and ``fail`` for the rest; the basket
     distribution (Q5a) is always ``info``, as is the date range (Q7b) when no
@@ -224,18 +228,23 @@ def qa_report(
             "stack(5, 'Q2', n1 + n2 + n3 + n4, 'Q4a', q4a, 'Q4b', q4b, 'Q6', q6, 'Q7a', n4)"
         ).alias("check_id", "violations")
     )
+    if evidence is None:
+        evidence = {
+            "qa_grain": qa_grain(fact),
+            "qa_orphan_products": qa_orphan_products(fact, dim_product_df),
+            "qa_orphan_customers": qa_orphan_customers(fact, dim_customer_df),
+            "qa_orphan_dates": qa_orphan_dates(fact, dim_date_df),
+        }
     counted = [
-        ("Q1", qa_grain(fact)),
-        ("Q3a", qa_orphan_products(fact, dim_product_df)),
-        ("Q3b", qa_orphan_customers(fact, dim_customer_df)),
-        ("Q3c", qa_orphan_dates(fact, dim_date_df)),
+        ("Q1", evidence["qa_grain"]),
+        ("Q3a", evidence["qa_orphan_products"]),
+        ("Q3b", evidence["qa_orphan_customers"]),
+        ("Q3c", evidence["qa_orphan_dates"]),
         ("Q5b", _large_baskets(fact, large_basket_threshold)),
     ]
     grouped_rows = [
-        evidence.agg(F.count(F.lit(1)).alias("violations")).select(
-            F.lit(check).alias("check_id"), "violations"
-        )
-        for check, evidence in counted
+        found.agg(F.count(F.lit(1)).alias("violations")).select(F.lit(check).alias("check_id"), "violations")
+        for check, found in counted
     ]
     q5a = spark.range(1).select(F.lit("Q5a").alias("check_id"), F.lit(None).cast("long").alias("violations"))
     if expected_range is None:
@@ -291,23 +300,20 @@ def qa_orders_without_lines(headers: DataFrame, basket_lines: DataFrame) -> Data
 
 
 def _duplicate_profile(df: DataFrame, table_name: str, key: str) -> DataFrame:
-    # One shuffle on all columns gives each distinct row with its multiplicity;
-    # everything else is aggregated from that.
+    # Copies are counted per distinct row, then per key, then in total, so the
+    # table is read and shuffled on all its columns once.
     distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
-    totals = distinct_rows.agg(
-        F.sum("copies").alias("total_rows"), F.count(F.lit(1)).alias("distinct_rows")
-    )
-    repeated_keys = (
-        distinct_rows.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("versions"))
-        .agg(F.count_if(F.col("versions") > 1).alias("repeated_keys"))
+    per_key = distinct_rows.groupBy(key).agg(
+        F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("versions")
     )
-    return attach_one_row(totals, repeated_keys).select(
+    total = F.coalesce(F.sum("copies"), F.lit(0)).cast("long")
+    distinct = F.coalesce(F.sum("versions"), F.lit(0)).cast("long")
+    return per_key.agg(
         F.lit(table_name).alias("table_name"),
-        F.coalesce(F.col("total_rows"), F.lit(0)).cast("long").alias("total_rows"),
-        F.col("distinct_rows").cast("long"),
-        (F.coalesce(F.col("total_rows"), F.lit(0)) - F.col("distinct_rows")).cast("long").alias("repeated_rows"),
-        F.col("repeated_keys").cast("long"),
+        total.alias("total_rows"),
+        distinct.alias("distinct_rows"),
+        (total - distinct).alias("repeated_rows"),
+        F.count_if(F.col("versions") > 1).alias("repeated_keys"),
     )
 
 
@@ -391,8 +397,8 @@ def qa_header_consistency(headers: DataFrame) -> DataFrame:
 def qa_catalogue_names(products: DataFrame) -> DataFrame:
     """Product names that collide once case and edge white space are ignored.
 
-    One row per normalised name shared by two or more products, plus one row
-    for NULL names if any.
+    One row per normalised name that is empty or shared by two or more
+    products, plus one row for NULL names if any.
     """
     catalogue = products.select("product_id", "product_name").distinct()
     normalized = F.lower(F.regexp_replace("product_name", r"^\s+|\s+$", ""))
@@ -404,7 +410,7 @@ def qa_catalogue_names(products: DataFrame) -> DataFrame:
         ).cast("long").alias("spellings"),
     )
     return grouped.where(
-        F.col("normalized_name").isNull() | (F.col("product_count") >= 2)
+        F.col("normalized_name").isNull() | (F.col("normalized_name") == "") | (F.col("product_count") >= 2)
     ).orderBy(F.col("normalized_name").asc_nulls_first())
 
 
@@ -418,16 +424,16 @@ def qa_reorder_flag_consistency(fact: DataFrame) -> DataFrame:
     history, ``false_reorders`` (flagged but the first purchase) and
     ``missed_reorders`` (a repeat the source did not flag).
 
-    The first purchase is found per (customer, product) pair, so neither a
-    hot product nor a hot customer concentrates work in one task.
+    The first purchase is a window minimum per (customer, product) pair, so
+    neither a hot product nor a hot customer concentrates work in one task.
     """
     purchases = fact.where(
         F.col("customer_id").isNotNull() & F.col("product_id").isNotNull() & F.col("order_number").isNotNull()
     ).select("customer_id", "product_id", "order_number", "reordered")
     # Every purchase is history, whether or not the source flagged it.
-    first = purchases.groupBy("customer_id", "product_id").agg(F.min("order_number").alias("first_number"))
-    checked = purchases.where(F.col("reordered").isNotNull())
-    judged = checked.join(first, ["customer_id", "product_id"], "inner").select(
+    first = F.min("order_number").over(Window.partitionBy("customer_id", "product_id"))
+    checked = purchases.withColumn("first_number", first).where(F.col("reordered").isNotNull())
+    judged = checked.select(
         (F.col("reordered") == 1).alias("flagged"),
         (F.col("order_number") > F.col("first_number")).alias("repeat"),
     )

@@ -409,8 +409,10 @@ def qa_date_range(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def qa_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """One verdict row per data-quality check: violations and pass, warn, fail or info."""
+    ensure_checkpoint_dir(spark)
     m = _mart(spark, source_dir)
-    return quality.qa_report(m.fact_orders, m.dim_product, m.dim_customer, m.dim_date)
+    # The checks read the fact several times, so it is built and written once.
+    return quality.qa_report(m.fact_orders.checkpoint(), m.dim_product, m.dim_customer, m.dim_date)
 
 
 def qa_reorder_flag_consistency(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -75,14 +75,16 @@ def build_mart(spark: SparkSession, raw: RawTables, warehouse: Warehouse, start:
     """Build and store the five mart tables; return ``table_name, row_count``.
 
     Layers are created if missing.  The calendar key is validated before it
-    is written.  Staging is written first and the fact is built from the
+    is written.  The current headers are stored once as ``stg.order_headers``
+    for staging and customers alike.  Staging is written first and the fact is built from the
     stored staging table, so the header/line join runs once.  The fact is not
     bucketed: one hot order would make one bucket, and every read of it, a
     single task.  Every table is replaced as a whole, so running twice, or
     again after a stop, leaves the same five tables.
     """
     warehouse.ensure_layers()
-    frames = build_mart_frames(spark, raw, start)
+    headers = warehouse.save(current_order_headers(raw.shop_orders), "stg", "order_headers")
+    frames = build_mart_frames(spark, raw, start, headers)
     calendar = enforce_primary_key(frames.dim_date, ["date_id"])
     stored: dict[str, DataFrame] = {}
     stored["dim_date"] = warehouse.save(calendar, "mart", "dim_date")

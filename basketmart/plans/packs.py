@@ -67,9 +67,8 @@ def run_qa_suite(
 
     A failing check never raises and never touches the mart.
     """
-    for name, evidence in qa_evidence(mart).items():
-        warehouse.save(evidence, layer, name)
+    stored = {name: warehouse.save(found, layer, name) for name, found in qa_evidence(mart).items()}
     report = quality.qa_report(
-        mart.fact_orders, mart.dim_product, mart.dim_customer, mart.dim_date, expected_range
+        mart.fact_orders, mart.dim_product, mart.dim_customer, mart.dim_date, expected_range, evidence=stored
     )
     return warehouse.save(report, layer, "qa_report").orderBy("check_id")

@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from basketmart.operators import kpis, quality
+from basketmart.operators import dashboard, kpis, quality
 from basketmart.plans.mart import build_mart_frames
 from basketmart.plans.mart import read_mart
 from basketmart.sources.storage import Warehouse
@@ -38,6 +38,20 @@ def test_null_profile_scans_the_fact_once(stored):
     assert text.count("FileScan parquet") == 1
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        lambda m: dashboard.dashboard_kpi_cards(m.fact_orders),
+        lambda m: kpis.kpi_weekly_scorecard(m.fact_orders, m.dim_date),
+        lambda m: quality.qa_reorder_flag_consistency(m.fact_orders),
+    ],
+    ids=["cards", "scorecard", "reorder flags"],
+)
+def test_combined_figures_read_the_fact_once(stored, query):
+    text = plan(query(stored))
+    assert len(re.findall(r"FileScan parquet.*mart/fact_orders", text)) == 1
+
+
 def test_fact_scan_is_pruned_and_pushed(stored):
     df = quality.qa_suspicious_prices(stored.fact_orders)
     text = plan(df)
