@@ -177,3 +177,20 @@ def test_landing_quality_counts_per_hour(spark):
     assert [tuple(r)[1:] for r in got] == [(3, 1, 1, 1), (2, 0, 0, 0)]
     next_hour = hour + dt.timedelta(hours=1)
     assert [r["landing_hour"].timestamp() for r in got] == [hour.timestamp(), next_hour.timestamp()]
+
+
+def test_landing_quality_corrects_an_earlier_hour_when_the_header_lands(spark):
+    raw = golden_raw(spark)
+    # Made-up landed lines of an order whose header is missing at first.
+    hour = dt.datetime(2015, 3, 1, 10, tzinfo=UTC)
+    landing, state = tempfile.mkdtemp(prefix="landing-r-"), tempfile.mkdtemp(prefix="lr-")
+
+    def land_and_count(folder: str, rows: list[tuple], headers) -> list[tuple]:
+        spark.createDataFrame(rows, BASKET_LINES).write.parquet(f"{landing}/{folder}")
+        got = streaming.run_landing_quality(spark, f"{landing}/*", headers, raw.products, state)
+        return [tuple(r)[1:] for r in got.collect()]
+
+    without = raw.shop_orders.where("order_id <> 100")
+    assert land_and_count("a", [(100, 1, 1, 0, hour), (100, 2, 2, 0, hour)], without) == [(2, 0, 0, 2)]
+    later = hour + dt.timedelta(hours=1)
+    assert land_and_count("b", [(888, 1, 1, 0, later)], raw.shop_orders) == [(2, 0, 0, 0), (1, 0, 0, 1)]
