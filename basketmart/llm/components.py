@@ -13,15 +13,16 @@ def _towards_smallest(edges: DataFrame, keep_smaller: bool) -> DataFrame:
 
     One round links the larger neighbours, the other the smaller ones and the
     node; neither disconnects anything.  The minimum per node is aggregated
-    before the join, so a node with very many neighbours is no hot group.
+    before the join and stored, so that the join shuffles both sides anew and can
+    split a node with very many neighbours.
     """
     both = edges.unionAll(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
     both = both.where("v < u").unionAll(both.select("u", F.col("u").alias("v")).distinct()) if keep_smaller else both
     least = both.groupBy("u").agg(F.min("v").alias("least"))
-    linked = both.join(least.select("u", F.least("u", "least").alias("least")), "u")
+    linked = both.join(least.select("u", F.least("u", "least").alias("least")).checkpoint(), "u")
     if not keep_smaller:
         linked = linked.where("v > u")
-    return linked.select(F.col("v").alias("u"), F.col("least").alias("v")).where("u <> v").distinct()
+    return linked.select(F.col("v").alias("u"), F.col("least").alias("v")).where("u <> v").distinct().checkpoint()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -32,10 +33,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     folder, run until nothing changes: about log2 of the longest chain.
     """
     ensure_checkpoint_dir(edges.sparkSession)
-    edges = edges.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
+    edges = edges.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct().checkpoint()
     mark = None
     while True:
-        edges = _towards_smallest(_towards_smallest(edges, keep_smaller=False), keep_smaller=True).checkpoint()
+        edges = _towards_smallest(_towards_smallest(edges, keep_smaller=False), keep_smaller=True)
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if now == mark:
             return edges
