@@ -203,11 +203,12 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     )
 
     # Different passages around one anchor: read the words of each one's first occurrence.
-    frequent = owners.groupBy("anchor").agg((F.count("*") > FREQUENT).alias("frequent"))
+    # The few frequent anchors are stored, so that the join shuffles both sides anew and can split them.
+    frequent = owners.groupBy("anchor").agg((F.count("*") > FREQUENT).alias("frequent")).where("frequent").checkpoint()
     wanted = (
-        owners.join(frequent, "anchor")
+        owners.join(frequent, "anchor", "left")
         .groupBy(F.col("owner").alias("doc_id"))
-        .agg(F.collect_list(F.struct("anchor", "first", "windows", "frequent")).alias("wanted"))
+        .agg(F.collect_list(F.struct("anchor", "first", "windows", F.coalesce("frequent", F.lit(False)).alias("frequent"))).alias("wanted"))
     )
     words = (
         docs.join(wanted, "doc_id")
