@@ -47,7 +47,8 @@ class CachedEncoder:
     def _learn(self, words: set[str]) -> None:
         known = self._known
         split = [(word, self._parts(word)) for word in words]
-        new = list({part for _, parts in split for part in parts if part[0] != " " or part[1:] not in known})
+        # After its space a pre-token is looked up as a word, but a line break there would name a first word.
+        new = list({part for _, parts in split for part in parts if part[0] != " " or part[1:2] == "\n" or part[1:] not in known})
         ids = dict(zip(new, self._encode_parts(new)))
         known.update([(word, b"".join([ids.get(part) or known[part[1:]] for part in parts])) for word, parts in split])
 

@@ -73,6 +73,13 @@ def test_codec_gives_the_ids_of_tiktoken(codec, reference, text):
     assert codec.decode(ids) == text.encode()
 
 
+@pytest.mark.parametrize("before", ["", " word", "\n word"])
+def test_ids_do_not_depend_on_earlier_texts(reference, before):
+    fresh = byte_pair.BytePairCodec(byte_pair.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken")))
+    for text in (before, "a \n\nb", "a \n\n\nb", "end \n"):
+        assert np.frombuffer(fresh.encode(text), "<u4").tolist() == reference.encode_ordinary(text)
+
+
 def test_every_vocabulary_entry_keeps_its_own_id(codec, reference):
     for rank, token in enumerate(codec.tokens):
         text = token.decode("utf-8", "ignore")
