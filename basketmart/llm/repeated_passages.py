@@ -14,6 +14,8 @@ around one anchor form a passage.
   factors is looked up by itself.
 * Around an anchor that very many different passages share, each window is
   grouped by its own hash instead, which no frequent anchor can overload.
+* Only the first of a document's equal passages is compared; what is found in it
+  is then cut from all of them.
 """
 
 from __future__ import annotations
@@ -117,10 +119,20 @@ def earlier_windows(passages: list[np.ndarray], owners: np.ndarray) -> list[list
 
 
 PASSAGES = pa.schema(
-    [(name, pa.int64()) for name in ("anchor", "content", "doc_id", "first", "windows")]
+    [(name, pa.int64()) for name in ("anchor", "content", "doc_id", "first", "windows", "shift")]
 )
 
 
+def _shifts(anchors: np.ndarray, content: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """How far each passage lies behind the first equal one of its document; 0 for that one."""
+    order = np.lexsort((content, anchors))
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = (np.diff(anchors[order]) != 0) | (np.diff(content[order]) != 0)
+    shifts = np.zeros(len(order), dtype=np.int64)
+    shifts[order] = first[order] - first[order[np.flatnonzero(new)[np.cumsum(new) - 1]]]
+    return shifts
+
+
 def _find_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = utf8(batch.column("text"))
@@ -130,13 +142,14 @@ def _find_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 words = word_hashes(text)
                 anchors, first, windows = passages_of(words)
                 content = range_hashes(words, first, first + windows + WINDOW - 1) if len(first) else anchors
-                row = (anchors.view(np.int64), content.view(np.int64), np.full(len(first), doc_id), first, windows)
+                shifts = _shifts(anchors, content, first)
+                row = (anchors.view(np.int64), content.view(np.int64), np.full(len(first), doc_id), first, windows, shifts)
                 for column, values in zip(columns, row):
                     column.append(values)
             yield arrow_batch(PASSAGES, map(np.concatenate, columns))
 
 
-WORDS = pa.schema([(name, pa.int64()) for name in ("anchor", "doc_id", "first", "window")] + [("words", pa.binary())])
+WORDS = pa.schema([(name, pa.int64()) for name in ("anchor", "doc_id", "passage", "first", "window")] + [("words", pa.binary())])
 
 
 def _read_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,9 +164,10 @@ def _read_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if passage["frequent"]:
                     starts = first + np.arange(windows)
                     hashes = range_hashes(words, starts, starts + WINDOW).view(np.int64)
-                    out += [(None, doc_id, s, h, None) for s, h in zip(starts.tolist(), hashes.tolist())]
+                    out += [(None, doc_id, first, s, h, None) for s, h in zip(starts.tolist(), hashes.tolist())]
                 else:
-                    out.append((passage["anchor"], doc_id, first, None, words[first : first + windows + WINDOW - 1].tobytes()))
+                    found = words[first : first + windows + WINDOW - 1].tobytes()
+                    out.append((passage["anchor"], doc_id, first, first, None, found))
             yield arrow_batch(WORDS, zip(*out))
 
 
@@ -164,18 +178,18 @@ def _factor_block(passages: pd.DataFrame) -> pd.DataFrame:
     cuts = np.cumsum([len(w) for w in words])[:-1]
     found = earlier_windows(np.split(numbers, cuts), passages["doc_id"].to_numpy())
     rows = [
-        (doc_id, first + a, first + b)
+        (doc_id, first, first + a, first + b)
         for doc_id, first, spans in zip(passages["doc_id"], passages["first"], found)
         for a, b in spans
     ]
-    return pd.DataFrame(rows, columns=["doc_id", "first", "end"]).astype("int64")
+    return pd.DataFrame(rows, columns=["doc_id", "passage", "first", "end"]).astype("int64")
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``doc_id, first, end``: word stretches of 50 or more that only repeat earlier documents."""
     ensure_checkpoint_dir(docs.sparkSession)
     docs = id_and_text(docs).where("doc_id IS NOT NULL")
-    passages = docs.mapInArrow(_find_passages, "anchor long, content long, doc_id long, first long, windows long")
+    passages = docs.mapInArrow(_find_passages, "anchor long, content long, doc_id long, first long, windows long, shift long")
     shared = (
         passages.groupBy("anchor")
         .agg(
@@ -192,7 +206,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     passages = passages.join(shared, "anchor").checkpoint()
 
     # Equal passages: every document but the first repeats them whole.
-    owners = passages.where("differ").groupBy("anchor", "content").agg(
+    owners = passages.where("differ AND shift = 0").groupBy("anchor", "content").agg(
         F.min("doc_id").alias("owner"), F.min_by("first", "doc_id").alias("first"), F.first("windows").alias("windows")
     ).checkpoint()
     first_doc = F.when(F.col("differ"), F.col("owner")).otherwise(F.col("first_doc"))
@@ -212,19 +226,33 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     )
     words = (
         docs.join(wanted, "doc_id")
-        .mapInArrow(_read_words, "anchor long, doc_id long, first long, window long, words binary")
+        .mapInArrow(_read_words, "anchor long, doc_id long, passage long, first long, window long, words binary")
         .checkpoint()
     )
     gathered = words.where("words IS NOT NULL")
     blocks = (gathered.agg(F.sum(F.octet_length("words"))).first()[0] or 0) // (8 * BLOCK_WORDS) + 1
     factored = gathered.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(blocks)).alias("block")).applyInPandas(
-        _factor_block, "doc_id long, first long, end long"
+        _factor_block, "doc_id long, passage long, first long, end long"
     )
-    single = words.where("words IS NULL").select("window", "doc_id", "first")
+    single = words.where("words IS NULL").select("window", "doc_id", "passage", "first")
     first_with = single.groupBy("window").agg(F.min("doc_id").alias("owner"))
     windows = single.join(first_with, "window").where("doc_id > owner")
-    windows = windows.select("doc_id", "first", (F.col("first") + WINDOW).alias("end"))
-    return copies.unionAll(factored).unionAll(windows)
+    windows = windows.select("doc_id", "passage", "first", (F.col("first") + WINDOW).alias("end"))
+
+    # What is found in a passage also holds wherever its document repeats the passage.
+    again = (
+        passages.where("differ AND shift > 0")
+        .groupBy("doc_id", (F.col("first") - F.col("shift")).alias("passage"))
+        .agg(F.collect_list("shift").alias("shifts"))
+    )
+    shifts = F.concat(F.array(F.lit(0).cast("long")), F.coalesce("shifts", F.array().cast("array<long>")))
+    own = (
+        factored.unionAll(windows)
+        .join(again, ["doc_id", "passage"], "left")
+        .select("doc_id", "first", "end", F.explode(shifts).alias("shift"))
+        .select("doc_id", (F.col("first") + F.col("shift")).alias("first"), (F.col("end") + F.col("shift")).alias("end"))
+    )
+    return copies.unionAll(own)
 
 
 KEPT = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("text", pa.binary())])
