@@ -82,31 +82,64 @@ def align(text: list[bytes], template: list[bytes]) -> list[Pair]:
     return sorted(matched)
 
 
+def align_around(text: list[bytes], template: list[bytes], at: int, place: int) -> list[Pair]:
+    """Matched places of an alignment that matches ``text[at]`` with ``template[place]`` and grows outwards from there."""
+    slack = len(template) // 2 + 2
+    before = text[max(0, at - place - slack) : at][::-1]
+    after = text[at + 1 : at + len(template) - place + slack]
+    # The slack ends anywhere, so its last word means nothing; the empty word keeps it from matching as an end.
+    left = align([*before, b""], template[:place][::-1])
+    right = align([*after, b""], template[place + 1 :])
+    return [
+        *((at - 1 - i, place - 1 - j) for i, j in reversed(left)),
+        (at, place),
+        *((at + 1 + i, place + 1 + j) for i, j in right),
+    ]
+
+
+def _seeds(template: list[bytes], places: Mapping[bytes, list[int]], least: float) -> list[bytes]:
+    """The template's rarest words in the text, enough of them that no notice can lack them all."""
+    times = Counter(template)
+    seeds, held = [], 0
+    for word in sorted(times, key=lambda w: (len(places.get(w, ())) * times[w], w)):
+        seeds.append(word)
+        held += times[word]
+        if len(template) - held < least * len(template):
+            break
+    return seeds
+
+
 def find_notices(
     words: list[bytes], templates: list[tuple[str, list[bytes]]], least: float
 ) -> list[tuple[str, float, int, int]]:
     """``(license, coverage, first word, end word)`` of each notice; of overlapping ones the best covered."""
     present = set(words)
+    places: dict[bytes, list[int]] = {}
     found = []
     for name, template in templates:
         # No alignment can cover words that the text lacks.
         if sum(word in present for word in template) < least * len(template):
             continue
-        wanted = set(template)
-        counts = Counter(word for word in words if word in wanted)
-        rarest = min((w for w in template if w in counts), key=lambda w: (counts[w], template.count(w)))
-        slack = len(template) // 2 + 2
-        for at in (i for i, word in enumerate(words) if word == rarest):
-            for place in (j for j, word in enumerate(template) if word == rarest):
-                start = max(0, at - place - slack)
-                pairs = align(words[start : at - place + len(template) + slack], template)
-                if len(pairs) >= least * len(template):
-                    found.append((name, len(pairs) / len(template), start + pairs[0][0], start + pairs[-1][0] + 1))
-    kept: list[tuple[str, float, int, int]] = []
-    for notice in sorted(found, key=lambda n: (-n[1], n[2] - n[3], n[2], n[0])):
-        if all(notice[3] <= other[2] or other[3] <= notice[2] for other in kept):
-            kept.append(notice)
-    return sorted(kept, key=lambda n: n[2])
+        if not places:
+            for at, word in enumerate(words):
+                places.setdefault(word, []).append(at)
+        whole: set[Pair] = set()
+        for seed in _seeds(template, places, least):
+            for at in places.get(seed, ()):
+                for place in (j for j, word in enumerate(template) if word == seed):
+                    if (at, place) in whole:
+                        continue
+                    pairs = align_around(words, template, at, place)
+                    if len(pairs) == len(template):
+                        whole.update(pairs)
+                    if len(pairs) >= least * len(template):
+                        found.append((name, len(pairs), len(pairs) / len(template), pairs[0][0], pairs[-1][0] + 1))
+    kept: list[tuple[int, int, str, float]] = []
+    for name, _, coverage, first, end in sorted(set(found), key=lambda n: (-n[2], -n[1], n[4] - n[3], n[3], n[0])):
+        at = bisect_left(kept, (first,))
+        if (at == 0 or kept[at - 1][1] <= first) and (at == len(kept) or end <= kept[at][0]):
+            kept.insert(at, (first, end, name, coverage))
+    return [(name, coverage, first, end) for first, end, name, coverage in kept]
 
 
 FOUND = pa.schema(
