@@ -11,6 +11,8 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
+from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,26 +20,122 @@ from pyspark.sql import DataFrame
 from basketmart.llm.common import arrow_batch, id_and_text, utf8
 from basketmart.llm.decontamination import words_of
 
-# Public license notices, by SPDX identifier; several wordings of one license are separated by blank lines.
-NOTICES = {
-    "Apache-2.0": """Licensed under the Apache License, Version 2.0.
+# Names of licenses as short notices write them, by SPDX identifier.  The names without a version stand for
+# notices that give none, or one that is not listed.
+NAMES = {
+    "0BSD": ["Zero-Clause BSD License", "0BSD License"],
+    "AFL-3.0": ["Academic Free License version 3.0"],
+    "AGPL": ["GNU Affero General Public License"],
+    "AGPL-3.0": ["GNU Affero General Public License, version 3", "AGPL-3.0 License", "AGPLv3 License"],
+    "Apache": ["Apache License"],
+    "Apache-1.1": ["Apache Software License, Version 1.1"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache 2.0 License"],
+    "Artistic-2.0": ["Artistic License 2.0"],
+    "BSD": ["BSD License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "Modified BSD License"],
+    "BSL-1.0": ["Boost Software License, Version 1.0"],
+    "CC0-1.0": ["CC0 1.0", "Creative Commons CC0 1.0 Universal License"],
+    "CDDL-1.0": ["Common Development and Distribution License, Version 1.0"],
+    "EPL-1.0": ["Eclipse Public License, Version 1.0"],
+    "EPL-2.0": ["Eclipse Public License, Version 2.0"],
+    "EUPL-1.2": ["European Union Public Licence, Version 1.2"],
+    "GFDL": ["GNU Free Documentation License"],
+    "GFDL-1.2": ["GNU Free Documentation License, Version 1.2"],
+    "GFDL-1.3": ["GNU Free Documentation License, Version 1.3"],
+    "GPL": ["GNU General Public License"],
+    "GPL-1.0": ["GNU General Public License, version 1"],
+    "GPL-2.0": ["GNU General Public License, version 2", "GPL-2.0 License", "GPLv2 License"],
+    "GPL-3.0": ["GNU General Public License, version 3", "GPL-3.0 License", "GPLv3 License"],
+    "ISC": ["ISC License"],
+    "LGPL": ["GNU Lesser General Public License"],
+    "LGPL-2.0": ["GNU Library General Public License, version 2"],
+    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1", "LGPL-2.1 License"],
+    "LGPL-3.0": ["GNU Lesser General Public License, version 3", "LGPL-3.0 License", "LGPLv3 License"],
+    "MIT": ["MIT License"],
+    "MPL-1.1": ["Mozilla Public License, Version 1.1"],
+    "MPL-2.0": ["Mozilla Public License, Version 2.0", "MPL 2.0 License"],
+    "OFL-1.1": ["SIL Open Font License, Version 1.1"],
+    "Unlicense": ["Unlicense"],
+    "WTFPL": ["WTFPL"],
+    "Zlib": ["zlib License"],
+}
 
-Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance
-with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0""",
-    "CC-BY-4.0": """This work is licensed under a Creative Commons Attribution 4.0 International License.""",
-    "CC-BY-NC-4.0": """Licensed under CC BY-NC 4.0.
+_GNU = """This {0} is free software: you can redistribute it and/or modify it under the terms of the GNU {1}General Public
+License as published by the Free Software Foundation, either version {2} of the License, or (at your option) any
+later version."""
+_BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met: Redistributions of source code must retain the above copyright notice, this list of
+conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this
+list of conditions and the following disclaimer in the documentation and/or other materials provided with the
+distribution."""
 
-This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.""",
-    "GPL-3.0": """This work is licensed under the GNU General Public License, version 3.
+# The notices that licenses themselves ask for.
+TEXTS = {
+    "AGPL-3.0": [_GNU.format("program", "Affero ", "3")],
+    "Apache-2.0": ["""Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"""],
+    "BSD-2-Clause": [_BSD],
+    "BSD-3-Clause": [_BSD + """ Neither the name of the copyright holder nor the names of its contributors may be used to
+endorse or promote products derived from this software without specific prior written permission."""],
+    "BSL-1.0": ["""Distributed under the Boost Software License, Version 1.0. (See accompanying file LICENSE_1_0.txt or copy at
+http://www.boost.org/LICENSE_1_0.txt)"""],
+    "GFDL-1.3": ["""Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free
+Documentation License, Version 1.3 or any later version published by the Free Software Foundation"""],
+    "GPL-2.0": [_GNU.format("program", "", "2")],
+    "GPL-3.0": [_GNU.format("program", "", "3")],
+    "ISC": ["""Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+granted, provided that the above copyright notice and this permission notice appear in all copies."""],
+    "LGPL-2.1": [_GNU.format("library", "Lesser ", "2.1")],
+    "LGPL-3.0": [_GNU.format("program", "Lesser ", "3")],
+    "MIT": ["""Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
+rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software"""],
+    "MPL-2.0": ["""This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
+not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""],
+    "Unlicense": ["""This is free and unencumbered software released into the public domain. Anyone is free to copy, modify,
+publish, use, compile, sell, or distribute this software"""],
+    "Zlib": ["""This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held
+liable for any damages arising from the use of this software. Permission is granted to anyone to use this software for
+any purpose, including commercial applications, and to alter it and redistribute it freely"""],
+}
 
-This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public
-License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any
-later version.""",
-    "MIT": """Released under the MIT License.
+_CC_TERMS = {"NC": ("NonCommercial", "Non-Commercial"), "ND": ("NoDerivatives", "NoDerivs", "No Derivative Works"), "SA": ("ShareAlike", "Share Alike")}
 
-Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
-documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
-rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software""",
+
+def _creative_commons() -> dict[str, list[str]]:
+    names = {}
+    for terms in ((), ("SA",), ("NC",), ("ND",), ("NC", "SA"), ("NC", "ND")):
+        for version, scope in (("1.0", "Generic"), ("2.0", "Generic"), ("2.5", "Generic"), ("3.0", "Unported"), ("4.0", "International")):
+            short = "-".join(("BY", *terms))
+            written = ["-".join(("Attribution", *full)) for full in product(*(_CC_TERMS[term] for term in terms))]
+            names[f"CC-{short}-{version}"] = [f"CC {short} {version}", *(f"Creative Commons {w} {version} {scope} License" for w in written)]
+    return names
+
+
+def common_notices() -> dict[str, str]:
+    """The wordings of every license, separated by blank lines."""
+    notices = {}
+    for license, names in (NAMES | _creative_commons()).items():
+        wordings = []
+        for name in names:
+            article = "a " if name.startswith("Creative") else "" if name.startswith("CC") else "the "
+            wordings += [f"{start} under {article}{name}." for start in ("Licensed", "Released", "This work is licensed")]
+        notices[license] = "\n\n".join(wordings + TEXTS.get(license, []))
+    return notices
+
+
+# Words that name a license or its version: a notice must hold those of its template.
+TELLING = frozenset(
+    b"""0bsd academic affero agplv3 agpl apache artistic boost bsd by cc cc0 cddl clause commercial derivative development
+    documentation eclipse european font general gpl gplv2 gplv3 isc lesser lgpl lgplv3 library mit modified mozilla mpl nc nd
+    neither new noderivatives noderivs non noncommercial sa share sharealike simplified unlicense wtfpl zero zlib""".split()
+)
+# Words that make a relative of the license with the first word; its own notice holds none of them.
+RELATIVES = {
+    b"general": frozenset([b"affero", b"lesser"]),
+    b"cc": frozenset([b"nc", b"nd", b"sa"]),
+    b"creative": frozenset(b"alike commercial derivative noderivatives noderivs noncommercial sharealike".split()),
 }
 
 Pair = tuple[int, int]
@@ -109,16 +207,36 @@ def _seeds(template: list[bytes], places: Mapping[bytes, list[int]], least: floa
     return seeds
 
 
-def find_notices(
-    words: list[bytes], templates: list[tuple[str, list[bytes]]], least: float
-) -> list[tuple[str, float, int, int]]:
-    """``(license, coverage, first word, end word)`` of each notice; of overlapping ones the best covered."""
+@dataclass(frozen=True)
+class Template:
+    """A wording of a license notice, with the words that a notice must hold and those it must not."""
+
+    license: str
+    words: list[bytes]
+    telling: frozenset[bytes]
+    foreign: frozenset[bytes]
+
+
+def templates_of(notices: Mapping[str, str]) -> list[Template]:
+    templates = []
+    for license, wordings in notices.items():
+        for words in filter(None, (words_of(part.encode()) for part in wordings.split("\n\n"))):
+            telling = frozenset(word for word in words if word in TELLING or word.isdigit())
+            foreign = frozenset().union(*(others for word, others in RELATIVES.items() if word in words))
+            templates.append(Template(license, words, telling, foreign.difference(words)))
+    return templates
+
+
+def find_notices(words: list[bytes], templates: list[Template], least: float) -> list[tuple[str, float, int, int]]:
+    """``(license, coverage, first word, end word)`` of each notice; of overlapping ones the one that agrees in
+    most telling words, then the one that fits best."""
     present = set(words)
     places: dict[bytes, list[int]] = {}
     found = []
-    for name, template in templates:
+    for wording in templates:
+        template = wording.words
         # No alignment can cover words that the text lacks.
-        if sum(word in present for word in template) < least * len(template):
+        if not wording.telling <= present or sum(word in present for word in template) < least * len(template):
             continue
         if not places:
             for at, word in enumerate(words):
@@ -132,10 +250,17 @@ def find_notices(
                     pairs = align_around(words, template, at, place)
                     if len(pairs) == len(template):
                         whole.update(pairs)
-                    if len(pairs) >= least * len(template):
-                        found.append((name, len(pairs), len(pairs) / len(template), pairs[0][0], pairs[-1][0] + 1))
+                    first, end = pairs[0][0], pairs[-1][0] + 1
+                    if (
+                        len(pairs) >= least * len(template)
+                        and wording.telling.issubset(template[j] for _, j in pairs)
+                        and wording.foreign.isdisjoint(words[first:end])
+                    ):
+                        # Words that only the template or only the text has count against a notice.
+                        fit = 3 * len(pairs) - len(template) - (end - first)
+                        found.append((len(wording.telling), fit, len(pairs), first, end, len(pairs) / len(template), wording.license))
     kept: list[tuple[int, int, str, float]] = []
-    for name, _, coverage, first, end in sorted(set(found), key=lambda n: (-n[2], -n[1], n[4] - n[3], n[3], n[0])):
+    for *_, first, end, coverage, name in sorted(set(found), key=lambda n: (-n[0], -n[1], -n[2], *n[3:])):
         at = bisect_left(kept, (first,))
         if (at == 0 or kept[at - 1][1] <= first) and (at == len(kept) or end <= kept[at][0]):
             kept.insert(at, (first, end, name, coverage))
@@ -153,15 +278,16 @@ FOUND = pa.schema(
 )
 
 
-def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES, least_coverage: float = 0.8) -> DataFrame:
+def scan_licenses(docs: DataFrame, notices: Mapping[str, str] | None = None, least_coverage: float = 0.8) -> DataFrame:
     """``doc_id, license, coverage, first_word, end_word`` of every license notice in the texts.
 
-    ``notices`` maps a license to its wordings, separated by blank lines.
+    ``notices`` maps a license to its wordings, separated by blank lines; by default
+    the common public licenses.  Numbers and the words in ``TELLING`` must agree.
     Words are runs of letters and digits without regard to case.  A text may hold
     several notices, the same one repeated included; texts without one (null
     and empty texts too) give no row.
     """
-    templates = [(name, words) for name, text in notices.items() for part in text.split("\n\n") if (words := words_of(part.encode()))]
+    templates = templates_of(common_notices() if notices is None else notices)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
