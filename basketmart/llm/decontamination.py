@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from basketmart.llm.common import arrow_batch, id_and_text, slices_by_size, utf8
 from basketmart.llm.suffixes import FmIndex
+from basketmart.session import ensure_checkpoint_dir
 
 WINDOW = 13
 SHARD_BYTES = 16 << 20
@@ -102,8 +103,8 @@ def _hits(texts: list[bytes], wanted: BenchmarkWindows) -> tuple[list[int], list
 
 
 SPANS = pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())]))
-HITS = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("spans", SPANS), ("items", pa.list_(pa.string()))])
-HITS_TYPE = "doc_id long, n_words long, spans array<struct<first: long, end: long>>, items array<string>"
+HITS = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("n_words", pa.int64()), ("spans", SPANS), ("items", pa.list_(pa.string()))])
+HITS_TYPE = "row long, doc_id long, n_words long, spans array<struct<first: long, end: long>>, items array<string>"
 
 
 def _search_block(docs: DataFrame, items: list[tuple[str, bytes]]) -> DataFrame:
@@ -112,13 +113,13 @@ def _search_block(docs: DataFrame, items: list[tuple[str, bytes]]) -> DataFrame:
         for batch in batches:
             texts = utf8(batch.column("text"))
             for shard in slices_by_size(map(len, texts), SHARD_BYTES):
-                yield arrow_batch(HITS, [batch.column("doc_id")[shard], *_hits(texts[shard], wanted)])
+                yield arrow_batch(HITS, [batch.column("row")[shard], batch.column("doc_id")[shard], *_hits(texts[shard], wanted)])
 
-    return id_and_text(docs).mapInArrow(search, HITS_TYPE)
+    return docs.mapInArrow(search, HITS_TYPE)
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``doc_id, n_words, n_hit, spans, items`` for every document.
+    """``doc_id, n_words, n_hit, spans, items`` for every row of ``docs``.
 
     A window is 13 consecutive words of a benchmark item, or the whole of a
     shorter item.  ``spans`` are the merged stretches of document words (first,
@@ -128,19 +129,24 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Null and wordless texts have no words and no hits; benchmark rows without an
     id are ignored, and rows that share an id count as one item.  The benchmark
     reaches the tasks in blocks of bounded size.  With more than one block the
-    documents are searched once per block and ``doc_id`` must be unique.
+    documents are stored with a key for each row and searched once per block.
     """
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), F.coalesce("text", F.lit("")).alias("text"))
     items = items.where("item IS NOT NULL")
     size = items.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
     blocks = -(-size // BLOCK_BYTES) or 1
+    docs = id_and_text(docs).withColumn("row", F.monotonically_increasing_id())
+    if blocks > 1:
+        ensure_checkpoint_dir(docs.sparkSession)
+        docs = docs.checkpoint()
     found = None
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
         hits = _search_block(docs, [(row.item, row.text.encode()) for row in rows])
         found = hits if found is None else found.unionAll(hits)
     if blocks > 1:
-        found = found.groupBy("doc_id").agg(
+        found = found.groupBy("row").agg(
+            F.first("doc_id").alias("doc_id"),
             F.first("n_words").alias("n_words"),
             F.flatten(F.collect_list("spans")).alias("spans"),
             F.flatten(F.collect_list("items")).alias("items"),
