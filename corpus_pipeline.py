@@ -25,10 +25,21 @@ def keep_recognised_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate class."""
-    classes = jaccard_join.similar_documents(docs, n=5, similarity=0.8)
-    repeated = classes.where("doc_id <> class_id").select("doc_id")
-    return docs.join(repeated, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of every near-duplicate class, that with the smallest id; rows without an id come last.
+
+    The rows are stored with a key of their own, so ids may repeat or be missing.
+    """
+    folder = fresh_folder(spark, "keyed")
+    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(folder)
+    keyed = spark.read.parquet(folder)
+    classes = jaccard_join.similar_documents(keyed.select(F.col("row_key").alias("doc_id"), "text"), n=5, similarity=0.8)
+    classes = classes.select(F.col("doc_id").alias("row_key"), "class_id")
+    # Stored, so that the join below shuffles both sides anew and can split a large class.
+    members = keyed.select("row_key", "doc_id").join(classes, "row_key").checkpoint()
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"].alias("first")
+    kept = members.groupBy("class_id").agg(first, F.count("*").alias("size")).where("size > 1")
+    repeated = members.join(kept, "class_id").where("row_key <> first").select("row_key")
+    return keyed.join(repeated, "row_key", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

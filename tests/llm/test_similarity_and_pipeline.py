@@ -58,6 +58,14 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert found == {**{i: 100 for i in range(101, 161)}, **{i: 7 for i in range(200, 260)}}
 
 
+def test_one_row_of_each_class_stays_whatever_its_id(spark):
+    a, b, c = (" ".join(f"{name}{i}" for i in range(40)) for name in "abc")
+    rows = [(None, b), (7, a), (7, a), (None, c), (None, c), (9, b), (3, a), (7, "another text of the same id")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.keep_one_of_each_class(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in left) == [(0, c), (3, a), (7, rows[-1][1]), (9, b)]
+
+
 def test_pipeline_stages_keep_columns_and_take_effect(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     # Made-up rows: a copy, a benchmark text, one without letters and one with an address.
