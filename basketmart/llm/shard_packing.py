@@ -1,4 +1,4 @@
-"""Deal documents into shards that are balanced in bytes, words and rows at once.
+"""Deal documents into shards that are balanced in bytes, words (or tokens) and rows at once.
 
 Documents with equal texts form a group and stay together.  Groups are hashed
 into a bounded number of cells, and the driver packs only the cells' totals:
@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from basketmart.session import ensure_checkpoint_dir
 
 ROW_OVERHEAD = 16
-MEASURES = ("size", "words", "rows")
 
 
 def pack_cells(cells: np.ndarray, shards: int) -> np.ndarray:
@@ -32,31 +31,35 @@ def pack_cells(cells: np.ndarray, shards: int) -> np.ndarray:
     return placed
 
 
-def pack_documents(docs: DataFrame, shards: int = 40, cells_per_shard: int = 256) -> DataFrame:
+def pack_documents(docs: DataFrame, shards: int = 40, cells_per_shard: int = 256, tokens: str | None = None) -> DataFrame:
     """``doc_id, size, words, text_crc32, shard, slot`` for every row of ``docs``.
 
+    ``tokens`` names a column of token counts, which then take the place of the
+    words in the result and the balance; scripts without spaces need them.
     ``size`` is the text's UTF-8 length plus 16.  ``slot`` numbers a shard's
     rows from 0 without gaps.  A null text counts as empty; repeated rows get a
     slot each; an empty table gives an empty result.  At most ``shards *
     cells_per_shard`` cells, plus the pieces of heavy groups, reach the driver.
     """
     spark = docs.sparkSession
+    length = "tokens" if tokens else "words"
+    measures = ["size", length, "rows"]
     ensure_checkpoint_dir(spark)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         (F.octet_length(text) + ROW_OVERHEAD).cast("long").alias("size"),
-        F.regexp_count(text, F.lit(r"\S+")).cast("long").alias("words"),
+        (F.coalesce(F.col(tokens), F.lit(0)) if tokens else F.regexp_count(text, F.lit(r"\S+"))).cast("long").alias(length),
         F.crc32(text).alias("text_crc32"),
         F.xxhash64(text).alias("text_group"),
     ).checkpoint()
 
     cells = shards * cells_per_shard
-    sums = [F.sum("size").alias("size"), F.sum("words").alias("words"), F.count("*").alias("rows")]
+    sums = [F.sum("size").alias("size"), F.sum(length).alias(length), F.count("*").alias("rows")]
     totals = rows.agg(*sums).first()
     # A cell's fair share of each measure; a heavier group is cut into pieces of about that share.
-    shares = {name: max(1.0, (totals[name] or 0) / cells) for name in MEASURES}
-    weight = F.greatest(*(F.col(name) / F.lit(shares[name]) for name in MEASURES))
+    shares = {name: max(1.0, (totals[name] or 0) / cells) for name in measures}
+    weight = F.greatest(*(F.col(name) / F.lit(shares[name]) for name in measures))
     heavy = (
         rows.groupBy("text_group")
         .agg(*sums)
@@ -72,7 +75,7 @@ def pack_documents(docs: DataFrame, shards: int = 40, cells_per_shard: int = 256
     )
 
     packed = rows.groupBy("cell", "piece").agg(*sums).toPandas().sort_values(["cell", "piece"])
-    packed["shard"] = pack_cells(packed[list(MEASURES)].to_numpy(dtype=float), shards)
+    packed["shard"] = pack_cells(packed[measures].to_numpy(dtype=float), shards)
     packed["first_slot"] = packed.groupby("shard")["rows"].cumsum() - packed["rows"]
     placement = [
         (int(c), -1 if p != p else int(p), int(s), int(f))
@@ -84,5 +87,5 @@ def pack_documents(docs: DataFrame, shards: int = 40, cells_per_shard: int = 256
         rows.withColumn("piece", F.coalesce("piece", F.lit(-1)))
         .withColumn("at", F.row_number().over(in_cell) - 1)
         .join(F.broadcast(placed), ["cell", "piece"])
-        .select("doc_id", "size", "words", "text_crc32", "shard", (F.col("first_slot") + F.col("at")).alias("slot"))
+        .select("doc_id", "size", length, "text_crc32", "shard", (F.col("first_slot") + F.col("at")).alias("slot"))
     )

@@ -142,6 +142,15 @@ def test_shards_are_balanced_and_slots_gapless(spark):
     assert packed[packed.doc_id == 1].iloc[0]["size"] == 16
 
 
+def test_shards_are_balanced_in_given_token_counts(spark):
+    rows = [(i, "字" * (i % 90) + str(i), (i * i) % 997 if i else None) for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_tokens int")
+    packed = shard_packing.pack_documents(docs, shards=8, tokens="n_tokens").toPandas()
+    assert packed.set_index("doc_id")["tokens"].to_dict() == {i: n or 0 for i, _, n in rows}
+    for measure in (packed.groupby("shard")["size"].sum(), packed.groupby("shard")["tokens"].sum()):
+        assert measure.max() - measure.min() < 0.01 * measure.mean()
+
+
 def test_equal_texts_share_a_shard_unless_heavy(spark):
     rows = [(i, f"text {i // 3}", "x", 1) for i in range(9000)]
     packed = shard_packing.pack_documents(spark.createDataFrame(rows, DOCS), shards=4).toPandas()
