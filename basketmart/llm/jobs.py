@@ -13,11 +13,14 @@ from basketmart.llm import (
     jaccard_join,
     language_id,
     license_scan,
+    merge_tree,
     metric_search,
     personal_data,
     repeated_passages,
     shard_packing,
+    token_alignment,
     token_files,
+    whitening,
 )
 from basketmart.llm.common import read_table
 from basketmart.session import fresh_folder
@@ -137,3 +140,35 @@ def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *map(count, personal_data.KINDS), F.sha2(listed(certain).cast("binary"), 256).alias("base_sha256"), listed(F.col("found")).alias("spans")
     )
+
+
+def segment_tree_digests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Encode every document by tree-ordered merges, decode the ids again and give digests of both."""
+    docs = read_table(spark, source_dir, "documents")
+    return merge_tree.encode_by_merges(docs, tokenizer_file("byte_bpe_50k.json")).select(
+        "doc_id",
+        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def whitened_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every vector on the sixteen strongest principal components of the distinct vectors, scaled to variance 1."""
+    whole = F.transform(metric_search.scaled_floor("embedding", 64), lambda x: x + 1_000_000)
+    vectors = read_table(spark, source_dir, "embeddings").select("vec_id", whole.alias("vector"))
+    return whitening.whiten(vectors, components=16)
+
+
+def aligned_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how common the linked id pairs are."""
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    with open(tokenizer_file("piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    aligned = token_alignment.align_tokens(read_table(spark, source_dir, "documents"), definition, model)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    # The digest takes the place of the groups before the rows are stored.
+    aligned = aligned.withColumn("groups", digest).withColumnRenamed("groups", "groups_sha256")
+    found = token_alignment.with_link_support(aligned)
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -114,8 +114,8 @@ def decode_ids(data: bytes, start: int = 0, stop: int | None = None) -> np.ndarr
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str) -> CachedEncoder:
-    """Encode with the merges of a byte-level BPE in the ``tokenizers`` JSON format."""
+def plain_encoder(definition: str) -> CachedEncoder:
+    """Encode with the merges of a byte-level BPE in the ``tokenizers`` JSON format; every text is plain text."""
     model = Tokenizer.from_str(definition).model
     named = str.maketrans({chr(b): name for b, name in enumerate(byte_names())})
 
@@ -141,7 +141,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
     """Tokenise every text and write the ids, in ascending ``doc_id`` order, below ``folder``.
 
     Each document ends with ``end_id``, so a null or empty text has that id
-    alone.  Rows without a ``doc_id`` have no place in the order and are left
+    alone.  Special tokens in a text are plain text.  Rows without a ``doc_id`` have no place in the order and are left
     out; rows that repeat a ``doc_id`` are kept next to each other.  The
     tokenizer must be a byte-level BPE in the ``tokenizers`` JSON format.
     """
@@ -150,7 +150,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(definition)
+        encode = plain_encoder(definition)
         part, start, size = TaskContext.get().partitionId(), 0, 0
         doc_ids: list[int] = []
         held: list[bytes] = []

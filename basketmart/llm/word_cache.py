@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Callable
 
 import regex
@@ -64,3 +65,26 @@ class CachedEncoder:
         if new:
             self._learn(new)
         return b"".join(map(known.__getitem__, words))
+
+
+def with_special_tokens(encode: Callable[[str], bytes], special: dict[str, int]) -> Callable[[str], bytes]:
+    """``encode``, but a special token's own string in a text becomes its id, whatever stands around it."""
+    ids = {token: array("I", [number]).tobytes() for token, number in special.items()}
+    if not ids:
+        return encode
+    split = re.compile("(" + "|".join(map(re.escape, sorted(ids, key=len, reverse=True))) + ")").split
+
+    def encode_all(text: str) -> bytes:
+        if not any(token in text for token in ids):
+            return encode(text)
+        return b"".join(ids.get(part) or encode(part) for part in split(text))
+
+    return encode_all
+
+
+def special_tokens(definition: dict) -> dict[str, int]:
+    """The special tokens of a ``tokenizers`` JSON definition that are found as plain strings."""
+    added = definition.get("added_tokens") or []
+    if any(token.get("lstrip") or token.get("rstrip") or token.get("single_word") for token in added):
+        raise ValueError("special tokens that take in the space around them, or stand only as words, are not supported")
+    return {token["content"]: token["id"] for token in added}

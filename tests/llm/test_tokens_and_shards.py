@@ -61,7 +61,7 @@ ODD_TEXT = st.text(st.one_of(st.sampled_from("    \n\t'sreab1é🙂\x1c"), st.ch
 def test_file_encoder_gives_the_ids_of_tokenizers(text):
     path = tokenizer_file("byte_bpe_50k.json")
     with open(path, encoding="utf-8") as file:
-        encode = token_files._encoder(file.read())
+        encode = token_files.plain_encoder(file.read())
     assert np.frombuffer(encode(text), "<u4").tolist() == tokenizer(path).encode(text, add_special_tokens=False).ids
 
 
