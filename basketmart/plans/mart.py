@@ -6,7 +6,6 @@ import datetime as dt
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from basketmart.functions.columns import CALENDAR_START
 from basketmart.operators.dimensions import calendar_end, dim_customer, dim_date, dim_product
@@ -100,12 +99,3 @@ def row_counts(spark: SparkSession, tables: dict[str, DataFrame], name_column: s
     """One row per table with its row count (each count reads Parquet metadata)."""
     rows = [(name, df.count()) for name, df in tables.items()]
     return spark.createDataFrame(rows, f"{name_column} string, row_count bigint")
-
-
-def as_of(raw: RawTables, watermark: dt.datetime) -> RawTables:
-    """The landing tables as they stood at ``watermark`` (rows landed by then)."""
-    landed = F.col("ingested_at") <= F.lit(watermark)
-    return raw.with_tables(
-        shop_orders=raw.shop_orders.where(landed),
-        basket_lines=raw.basket_lines.where(landed),
-    )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 import tempfile
 
@@ -100,6 +101,81 @@ def test_refresh_takes_rows_that_land_later_on_the_same_day(spark):
     assert _same_rows(fact, build_mart_frames(spark, later).fact_orders)
 
 
+def _with_new_catalogue(raw):
+    """A made-up catalogue change: product 7 gets a known aisle, 9 moves, 2 goes, and department 2 gets dearer."""
+    products = raw.products.where("product_id <> 2").withColumn("aisle_id", F.when(F.col("product_id") == 7, 10).otherwise(F.col("aisle_id")))
+    products = products.withColumn("department_id", F.when(F.col("product_id") == 9, 1).otherwise(F.col("department_id")))
+    dearer = F.when(F.col("department_id") == 2, 1).otherwise(0)
+    prices = raw.base_prices.withColumn("department_base_price", (F.col("department_base_price") + dearer).cast("decimal(10,2)"))
+    return raw.with_tables(products=products, base_prices=prices)
+
+
+def test_refresh_follows_the_catalogue(spark):
+    raw = _with_late_data(spark)
+    line = spark.createDataFrame([(100, 7, 4, 0, dt.datetime(2015, 1, 2, tzinfo=UTC))], BASKET_LINES)
+    raw = raw.with_tables(basket_lines=raw.basket_lines.unionByName(line))
+    changed = _with_new_catalogue(raw)
+    root, watermark = tempfile.mkdtemp(prefix="refresh-"), dt.datetime(2015, 12, 31, tzinfo=UTC)
+    before = refresh_mart_incremental(spark, raw, root, watermark)
+    assert _same_rows(before, build_mart_frames(spark, raw).fact_orders)
+    after = refresh_mart_incremental(spark, changed, root, watermark)
+    expected = build_mart_frames(spark, changed).fact_orders
+    assert _same_rows(after, expected) and not _same_rows(expected, build_mart_frames(spark, raw).fact_orders)
+    # The same catalogue again stores no second copy.
+    refresh_mart_incremental(spark, changed, root, watermark)
+    assert len([name for name in os.listdir(root) if name.startswith("unit_prices-")]) == 2
+
+
+def test_compacted_logs_give_the_same_fact(spark):
+    raw = _with_late_data(spark)
+    full = build_mart_frames(spark, raw)
+    root, watermark = tempfile.mkdtemp(prefix="refresh-"), dt.datetime(2015, 1, 20, tzinfo=UTC)
+    early = raw.with_tables(basket_lines=raw.basket_lines.where("ingested_at < '2016-03-03'"))
+    for tables in (early, raw, raw):
+        fact = refresh_mart_incremental(spark, tables, root, watermark, batches_per_compaction=2, orders_per_range=100)
+    assert _same_rows(fact, full.fact_orders)
+    store = IncrementalMart(spark, root)
+    assert store.compacted_until > "landed-2015" and _same_rows(store.dim_customer(), full.dim_customer)
+    # A merged batch can't be applied again by itself.
+    store.apply_batch(raw.shop_orders, raw.basket_lines, store.compacted_until)
+    assert _same_rows(store.fact(), full.fact_orders)
+    # Made-up rows that turn up in a merged batch after all: the logs are built anew.
+    found = spark.createDataFrame([(102, 1, 7, 0, dt.datetime(2015, 2, 1, 23, 59, tzinfo=UTC))], BASKET_LINES)
+    more = raw.with_tables(basket_lines=raw.basket_lines.unionByName(found))
+    assert _same_rows(refresh_mart_incremental(spark, more, root, watermark, batches_per_compaction=2), build_mart_frames(spark, more).fact_orders)
+
+
+def test_a_batch_reads_only_the_order_ranges_it_names(spark):
+    raw = _with_late_data(spark)
+    root = tempfile.mkdtemp(prefix="ranges-")
+    store = IncrementalMart(spark, root, orders_per_range=100)
+    store.set_catalogue(raw)
+    store.apply_batch(raw.shop_orders, raw.basket_lines, "landed-1", update_customers=False)
+    folders = sorted(glob.glob(f"{root}/logs/*/batch_id=landed-1/order_range=*"))
+    others = [folder for folder in folders if not folder.endswith("=1")]
+    assert len(others) > len(folders) / 2
+    # Files of the other ranges are made unreadable, so a batch for order 103 fails if it opens one.
+    for file in (name for folder in others for name in glob.glob(f"{folder}/*.parquet")):
+        with open(file, "wb") as broken:
+            broken.write(b"deliberately corrupted for this test")
+        os.remove(os.path.join(os.path.dirname(file), f".{os.path.basename(file)}.crc"))
+    line = spark.createDataFrame([(103, 5, 2, 0, dt.datetime(2016, 4, 1, tzinfo=UTC))], BASKET_LINES)
+    store.apply_batch(raw.shop_orders.limit(0), line, "landed-2", update_customers=False)
+    assert store.fact_for_orders(line).count() == 2
+
+
+def test_streamed_revenue_follows_the_catalogue(spark):
+    raw = _with_late_data(spark)
+    changed = _with_new_catalogue(raw)
+    landing, state = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="repriced-")
+    raw.shop_orders.write.parquet(f"{landing}/h/a")
+    raw.basket_lines.write.parquet(f"{landing}/l/a")
+    headers = current_order_headers(raw.shop_orders)
+    for catalogue in (raw, changed, changed):
+        daily = streaming.run_daily_revenue(spark, f"{landing}/h/*", f"{landing}/l/*", catalogue, state)
+        assert _same_rows(daily, streaming.daily_revenue(build_mart_frames(spark, catalogue).fact_orders, headers))
+
+
 def test_newest_version_survives_an_unfinished_write(spark):
     store = IncrementalMart(spark, tempfile.mkdtemp(prefix="versions-"))
     assert store.newest_version("daily") is None
