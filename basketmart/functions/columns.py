@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 # First day of the calendar: date_id 1.
 CALENDAR_START = dt.date(2015, 1, 1)
 
+# Last day that a date can hold wherever results are read.
+LAST_DATE = dt.date(9999, 12, 31)
+
 # Price uplift per step of (product_id mod 5): 1.00, 1.05, 1.10, 1.15, 1.20.
 PRICE_STEP = Decimal("0.05")
 PRICE_STEPS = 5
@@ -50,6 +53,12 @@ def half_up_2dp(numerator: Column | str, denominator: Column | str, precision: i
     return F.when(d > 0, value).cast(f"decimal({precision},2)")
 
 
+def synthetic_date(order_number: Column | str, start: dt.date = CALENDAR_START) -> Column:
+    """Day ``order_number`` of the calendar; NULL for a number that no date can stand for."""
+    number = _col(order_number)
+    return F.when(number <= (LAST_DATE - start).days + 1, F.date_add(F.lit(start), (number - F.lit(1)).cast("int")))
+
+
 def week_start(date_col: Column | str) -> Column:
     """The Monday on or before the date."""
     return F.trunc(_col(date_col), "week")
@@ -111,8 +120,7 @@ def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Add the columns of a one-row aggregate (a global ``agg``) to every row of ``df``.
 
     The one-row side is a global aggregate, which always has exactly one
-    row, so it is broadcast and equi-joined on a constant: each row of
-    ``df`` meets exactly one row, never a cartesian product.
+    row, so it is broadcast, and ``df`` keeps its number of rows.
     """
     key = "_one_row"
     return (

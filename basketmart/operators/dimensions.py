@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketmart.functions.columns import CALENDAR_START, dow_sunday_zero
+from basketmart.functions.columns import CALENDAR_START, LAST_DATE, dow_sunday_zero, synthetic_date
 from basketmart.operators.joins import broadcast_if_bounded
 
 # The calendar always reaches at least this day.
@@ -22,16 +22,17 @@ def calendar_end(
     """Last calendar day: the later of ``min_end`` and the latest order date.
 
     An order maps to the date of its placement time and, in synthetic mode, to
-    day ``order_number`` of the calendar; both are covered.  This is one
-    column-pruned aggregate over the headers; only a single row comes back.
+    day ``order_number`` of the calendar; both are covered.  Days after the last
+    one that a date can hold are ignored, so a damaged order number can't stop a
+    build.  This is one column-pruned aggregate over the headers; only a single
+    row comes back.
     """
-    synthetic = F.date_add(F.lit(start), F.col("order_number") - F.lit(1))
+    placed = F.to_date("order_ts")
     row = shop_orders.agg(
-        F.max(F.to_date("order_ts")).alias("by_ts"),
-        F.max(synthetic).alias("by_number"),
+        F.max(F.when(placed <= F.lit(LAST_DATE), placed)).alias("by_ts"),
+        F.max(synthetic_date("order_number", start)).alias("by_number"),
     ).first()
-    candidates = [min_end] + [d for d in (row["by_ts"], row["by_number"]) if d is not None]
-    return max(candidates)
+    return max([min_end, *[day for day in row if day is not None]])
 
 
 def dim_date(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_MIN_END) -> DataFrame:

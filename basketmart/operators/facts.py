@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketmart.functions.columns import CALENDAR_START, simulated_unit_price
+from basketmart.functions.columns import CALENDAR_START, simulated_unit_price, synthetic_date
 from basketmart.operators.joins import broadcast_if_bounded
 from basketmart.schemas import FACT_COLUMNS, STG_ORDER_LINES
 
@@ -36,12 +36,13 @@ def stg_order_lines(headers: DataFrame, basket_lines: DataFrame) -> DataFrame:
 def assign_order_dates(headers: DataFrame, start: dt.date = CALENDAR_START) -> DataFrame:
     """Synthetic order dates: a customer's n-th order falls on calendar day n.
 
-    ``order_date_id`` is ``order_number``; values beyond the calendar are kept.
+    ``order_date_id`` is ``order_number``; values beyond the calendar are kept,
+    without a date if no date can stand for them.
     """
     return headers.select(
         "order_id",
         F.col("order_number").cast("int").alias("order_date_id"),
-        F.date_add(F.lit(start), F.col("order_number") - F.lit(1)).alias("order_date"),
+        synthetic_date("order_number", start).alias("order_date"),
     )
 
 

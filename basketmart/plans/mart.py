@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, fields
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,13 +31,15 @@ class Mart:
     """The staged lines and the four star-schema tables."""
 
     stg_order_lines: DataFrame
-    dim_date: DataFrame
     dim_product: DataFrame
     dim_customer: DataFrame
     fact_orders: DataFrame
+    calendar: Callable[[], DataFrame]
 
-    def as_dict(self) -> dict[str, DataFrame]:
-        return {f.name: getattr(self, f.name) for f in fields(self)}
+    @cached_property
+    def dim_date(self) -> DataFrame:
+        """The calendar.  Finding its last day reads the order headers, so it is built at its first use."""
+        return self.calendar()
 
 
 def build_mart_frames(
@@ -46,28 +50,29 @@ def build_mart_frames(
 ) -> Mart:
     """The whole mart as lazy DataFrames over ``raw``.
 
-    Only the calendar's end date is computed eagerly (one aggregate row);
-    everything else is a single logical plan for Catalyst to optimise.
+    Everything is a single logical plan for Catalyst to optimise, except the
+    calendar's last day, one aggregate row that is computed once the calendar is used.
     ``headers`` may be passed when the current headers are already at hand.
     """
     current = headers if headers is not None else current_order_headers(raw.shop_orders)
     stg = stg_order_lines(current, raw.basket_lines)
-    calendar = dim_date(spark, start, calendar_end(raw.shop_orders, start))
     products = dim_product(raw.products, raw.aisles, raw.departments)
     customers = dim_customer(current)
     prices = product_unit_prices(products, raw.base_prices)
     return Mart(
         stg_order_lines=stg,
-        dim_date=calendar,
         dim_product=products,
         dim_customer=customers,
         fact_orders=fact_orders(stg, prices),
+        calendar=lambda: dim_date(spark, start, calendar_end(raw.shop_orders, start)),
     )
 
 
 def read_mart(warehouse: Warehouse) -> Mart:
     """The stored mart of a warehouse."""
-    return Mart(**{name: warehouse.read(TABLE_LAYERS[name], name) for name in MART_TABLES})
+    stored = {name: warehouse.read(TABLE_LAYERS[name], name) for name in MART_TABLES}
+    calendar = stored.pop("dim_date")
+    return Mart(**stored, calendar=lambda: calendar)
 
 
 def build_mart(spark: SparkSession, raw: RawTables, warehouse: Warehouse, start: dt.date = CALENDAR_START) -> DataFrame:

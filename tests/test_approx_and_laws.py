@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from fractions import Fraction
 
 import pytest
@@ -23,7 +24,7 @@ def raw(spark, sf001):
 @pytest.fixture(scope="module")
 def mart(spark, raw):
     m = build_mart_frames(spark, raw)
-    return m.__class__(**{k: v.cache() for k, v in m.as_dict().items()})
+    return replace(m, **{name: getattr(m, name).cache() for name in ("stg_order_lines", "dim_product", "dim_customer", "fact_orders")})
 
 
 def test_weekly_active_estimate_within_five_percent(mart):

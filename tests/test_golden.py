@@ -6,9 +6,13 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from basketmart.operators import dashboard, dimensions, kpis, quality
-from basketmart.plans.mart import build_mart_frames
+from basketmart.operators import dashboard, dimensions, facts, kpis, quality
+from basketmart.operators.headers import current_order_headers
+from basketmart.plans.catalogue import apply_catalogue
+from basketmart.plans.mart import build_mart, build_mart_frames, read_mart
+from basketmart.sources.storage import Warehouse
 from tests.fixtures import golden_raw
 
 D = dt.date
@@ -190,3 +194,44 @@ def test_customer_recency_and_a_far_off_order_date(spark):
         (3, None, None, None),
     ]
     assert dimensions.dim_date(spark, end=dt.date(2999, 12, 31)).count() == (dt.date(2999, 12, 31) - dt.date(2015, 1, 1)).days + 1
+
+
+def test_no_order_number_stops_the_mart(spark):
+    raw = golden_raw(spark)
+    # Made-up damage: order numbers that stand for days no date can hold.
+    number = F.when(F.col("order_id") == 101, 3_000_000).when(F.col("order_id") == 102, 2**31 - 1).otherwise(F.col("order_number"))
+    damaged = raw.with_tables(shop_orders=raw.shop_orders.withColumn("order_number", number.cast("int")))
+    mart = build_mart_frames(spark, damaged)
+    assert rows(kpis.kpi_total_revenue(mart.fact_orders)) == rows(kpis.kpi_total_revenue(build_mart_frames(spark, raw).fact_orders))
+    assert mart.dim_date.agg(F.max("date")).first()[0] == D(2016, 12, 31)
+    assert sorted(rows(quality.qa_orphan_dates(mart.fact_orders, mart.dim_date))) == [(3_000_000, 1), (2**31 - 1, 2)]
+    dates = dict(facts.assign_order_dates(current_order_headers(damaged.shop_orders)).select("order_id", "order_date").collect())
+    assert dates[101] is None and dates[102] is None and dates[100] == D(2015, 1, 1)
+
+
+def test_the_calendar_is_only_built_where_it_is_used(spark):
+    mart = build_mart_frames(spark, golden_raw(spark))
+    assert "dim_date" not in vars(mart)
+    assert mart.dim_date.count() == 731 and "dim_date" in vars(mart)
+
+
+def test_catalogue_update_reprices_the_stored_fact(spark, tmp_path):
+    raw, warehouse = golden_raw(spark), Warehouse(spark, str(tmp_path))
+    build_mart(spark, raw, warehouse)
+    # A made-up update: apples move to the dearer department, pears leave the catalogue, the ghost gets a known aisle.
+    moved = F.when(F.col("product_id") == 1, 2).otherwise(F.col("department_id"))
+    aisle = F.when(F.col("product_id") == 7, 10).otherwise(F.col("aisle_id"))
+    products = raw.products.where("product_id <> 2").withColumn("department_id", moved).withColumn("aisle_id", aisle)
+    updated = raw.with_tables(products=products)
+    before = kpis.kpi_total_revenue(warehouse.read("mart", "fact_orders")).first()[0]
+    changes = apply_catalogue(updated, warehouse)
+    assert sorted(rows(changes)) == [
+        (1, Decimal("2.1000"), Decimal("4.1895"), 4, Decimal("8.3580")),
+        (2, Decimal("2.2000"), None, 2, Decimal("-4.4000")),
+    ]
+    expected = build_mart_frames(spark, updated)
+    stored = read_mart(warehouse)
+    for name in ("fact_orders", "dim_product"):
+        assert sorted(rows(getattr(stored, name)), key=str) == sorted(rows(getattr(expected, name)), key=str)
+    assert kpis.kpi_total_revenue(stored.fact_orders).first()[0] - before == Decimal("3.9580")
+    assert apply_catalogue(updated, warehouse).count() == 0

@@ -10,7 +10,14 @@ from decimal import Decimal
 import pytest
 
 from basketmart.schemas import RAW_SCHEMAS
-from basketmart.sources.csv_load import HeaderMismatch, export_csv, load_raw_tables, parse_csv, raw_products
+from basketmart.sources.csv_load import (
+    HeaderMismatch,
+    export_csv,
+    files_by_header,
+    load_raw_tables,
+    parse_csv,
+    raw_products,
+)
 from basketmart.sources.storage import (
     PrimaryKeyViolation,
     Warehouse,
@@ -141,3 +148,25 @@ def test_each_file_is_read_by_its_own_header(spark):
         file.write("product_id,name,aisle_id,department_id\n9,Fig,1,1\n")
     with pytest.raises(HeaderMismatch, match="d.csv"):
         parse_csv(spark, folder, RAW_SCHEMAS["products"])
+
+
+def test_headers_take_one_job_however_many_files_there_are(spark):
+    folder = tempfile.mkdtemp(prefix="csv-many-")
+    for number in range(12):
+        # Made-up exports; every third one has its columns the other way round.
+        text = f"aisle,aisle_id\nbread,{number}\n" if number % 3 == 0 else f'"aisle_id","aisle"\n{number},bread\nx,y\n'
+        with open(f"{folder}/{number:02}.csv", "w", encoding="utf-8") as file:
+            file.write(text)
+    open(f"{folder}/empty.csv", "w").close()
+
+    def jobs_for(path: str) -> tuple[int, dict]:
+        group = f"headers of {path}"
+        spark.sparkContext.setJobGroup(group, group)
+        found = files_by_header(spark, path)
+        spark.sparkContext.setJobGroup("", "")
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)), found
+
+    few, _ = jobs_for(f"{folder}/0[0-1].csv")
+    many, found = jobs_for(folder)
+    assert many == few
+    assert {header: len(files) for header, files in found.items()} == {("aisle", "aisle_id"): 4, ("aisle_id", "aisle"): 8}
