@@ -24,7 +24,9 @@ from basketmart.llm.components import connected_components
 from basketmart.llm.shingles import mix, shingle_set
 from basketmart.session import ensure_checkpoint_dir
 
+# Limits of a chunk; memory grows with its n-grams and with the square of its texts.
 CHUNK_SHINGLES = 400_000
+CHUNK_TEXTS = 2_048
 SIGNED_TOGETHER = 100_000
 BATCH_BYTES = 8 << 20
 COLUMNS = 2_048
@@ -161,8 +163,8 @@ def similar_documents(docs: DataFrame, n: int = 5, similarity: float = 0.8, reca
     groups = groups.unionAll(groups.select(F.col("group").alias("rep"), "group").distinct())
 
     members = groups.join(sets.select("rep", "copies", "n_shingles"), "rep")
-    chunks = F.ceil(F.sum("n_shingles") / CHUNK_SHINGLES).cast("int").alias("chunks")
-    members = members.join(members.groupBy("group").agg(chunks), "group")
+    chunks = F.ceil(F.greatest(F.sum("n_shingles") / CHUNK_SHINGLES, F.count("*") / CHUNK_TEXTS)).cast("int")
+    members = members.join(members.groupBy("group").agg(chunks.alias("chunks")), "group")
     members = members.withColumn("chunk", F.pmod(F.xxhash64("rep"), "chunks").cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("other")
     texts = docs.withColumnRenamed("doc_id", "rep")

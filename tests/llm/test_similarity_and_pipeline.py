@@ -84,3 +84,20 @@ def test_pipeline_stages_keep_columns_and_take_effect(spark, sf0001):
     assert left[10**6 + 3] == mail.replace("ann.lee@mail.example.com", "[EMAIL]")
     encoded = corpus_pipeline.encode_texts(spark, docs, sf0001)
     assert encoded.count() == len(left)
+
+
+def test_contaminated_rows_go_by_row_not_by_id(spark, sf0001):
+    item = spark.read.parquet(f"{sf0001}/benchmark.parquet").first().text
+    # Made-up rows: a clean text that shares the id of a contaminated one, and one of each without an id.
+    rows = [(1, item), (1, "a clean text"), (None, item), (None, "another clean text"), (2, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.drop_contaminated(spark, docs, sf0001).collect()
+    assert sorted(map(tuple, left), key=str) == sorted([(1, "a clean text"), (None, "another clean text"), (2, None)], key=str)
+
+
+def test_many_short_texts_of_one_group_are_compared_in_tiles(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "CHUNK_TEXTS", 60)
+    # Texts that differ in one number at the end: all share most of their n-grams.
+    rows = [(i, " ".join(f"w{j}" for j in range(30)) + f" {i}") for i in range(300)]
+    found = jaccard_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).toPandas()
+    assert set(found.class_id) == {0} and set(found.n_links) == {299}
