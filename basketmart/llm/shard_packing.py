@@ -3,9 +3,9 @@
 Documents with equal texts form a group and stay together.  Groups are hashed
 into a bounded number of cells, and the driver packs only the cells' totals:
 largest first, each into the shard whose remaining capacity has the highest dot
-product with the cell's sizes.  A group that is too heavy for one cell is split
-by ``doc_id``, so a text that fills a third of the corpus cannot unbalance the
-shards or end in one task.
+product with the cell's sizes.  A heavy group has a cell of its own.  Only one that
+is larger than a shard is split, by ``doc_id``, so a text that fills a third of the
+corpus cannot unbalance the shards or end in one task.
 """
 
 from __future__ import annotations
@@ -57,14 +57,14 @@ def pack_documents(docs: DataFrame, shards: int = 40, cells_per_shard: int = 256
     cells = shards * cells_per_shard
     sums = [F.sum("size").alias("size"), F.sum(length).alias(length), F.count("*").alias("rows")]
     totals = rows.agg(*sums).first()
-    # A cell's fair share of each measure; a heavier group is cut into pieces of about that share.
+    # A cell's fair share of each measure.  A group larger than a shard is cut into pieces of about that share.
     shares = {name: max(1.0, (totals[name] or 0) / cells) for name in measures}
     weight = F.greatest(*(F.col(name) / F.lit(shares[name]) for name in measures))
     heavy = (
         rows.groupBy("text_group")
         .agg(*sums)
         .where((F.col("rows") > 1) & (weight > cells_per_shard / 4))
-        .select("text_group", F.ceil(weight).cast("long").alias("pieces"))
+        .select("text_group", F.when(weight > cells_per_shard, F.ceil(weight)).otherwise(1).cast("long").alias("pieces"))
     )
     # Heavy groups hold over a quarter of a shard in some measure, so there are at most 12 per shard.
     rows = rows.join(F.broadcast(heavy), "text_group", "left").withColumn(

@@ -156,3 +156,13 @@ def test_equal_texts_share_a_shard_unless_heavy(spark):
     packed = shard_packing.pack_documents(spark.createDataFrame(rows, DOCS), shards=4).toPandas()
     assert packed.groupby(packed.doc_id // 3)["shard"].nunique().max() == 1
     assert shard_packing.pack_documents(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_only_groups_larger_than_a_shard_are_split(spark):
+    # Made-up texts: two long ones that fill most of a shard with their copy, and one short text in half of all rows.
+    long = [(i, name * 40_000, "x", 1) for i, name in enumerate(["ab ", "ab ", "cd ", "cd "])]
+    rows = long + [(10 + i, f"text {i} " * 30, "x", 1) for i in range(2000)] + [(5000 + i, "again", "x", 1) for i in range(2000)]
+    packed = shard_packing.pack_documents(spark.createDataFrame(rows, DOCS), shards=3).toPandas()
+    shards = packed.groupby("text_crc32")["shard"].nunique()
+    assert sorted(shards[shards > 1]) == [3]
+    assert packed.groupby("shard")["size"].sum().pipe(lambda sizes: sizes.max() / sizes.min()) < 1.05
