@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from basketmart.llm.common import arrow_batch, id_and_text, slices_by_size, utf8
 from basketmart.llm.suffixes import FmIndex
-from basketmart.session import ensure_checkpoint_dir
+from basketmart.session import ensure_checkpoint_dir, fresh_folder
 
 WINDOW = 13
 SHARD_BYTES = 16 << 20
@@ -129,7 +129,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Null and wordless texts have no words and no hits; benchmark rows without an
     id are ignored, and rows that share an id count as one item.  The benchmark
     reaches the tasks in blocks of bounded size.  With more than one block the
-    documents are stored with a key for each row and searched once per block.
+    documents are stored with a key for each row and searched once per block, and
+    each block's result is stored before the next block is loaded.
     """
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), F.coalesce("text", F.lit("")).alias("text"))
     items = items.where("item IS NOT NULL")
@@ -139,12 +140,14 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     if blocks > 1:
         ensure_checkpoint_dir(docs.sparkSession)
         docs = docs.checkpoint()
-    found = None
+    folder = fresh_folder(docs.sparkSession, "benchmark-hits")
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
-        hits = _search_block(docs, [(row.item, row.text.encode()) for row in rows])
-        found = hits if found is None else found.unionAll(hits)
+        found = _search_block(docs, [(row.item, row.text.encode()) for row in rows])
+        if blocks > 1:
+            found.write.parquet(f"{folder}/{block}")
     if blocks > 1:
+        found = docs.sparkSession.read.parquet(*[f"{folder}/{block}" for block in range(blocks)])
         found = found.groupBy("row").agg(
             F.first("doc_id").alias("doc_id"),
             F.first("n_words").alias("n_words"),

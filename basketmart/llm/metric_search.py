@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketmart.session import fresh_folder
+
 PAGE = 512
 TREE_ROWS = 16_384
 QUERY_BLOCK = 50_000
@@ -137,7 +139,7 @@ def top_k_by_product(vectors: DataFrame, queries: DataFrame, k: int = 10) -> Dat
     score that a 64-bit integer cannot hold raises an error.
 
     Queries reach the tasks in blocks of bounded size, one pass over the
-    vectors each.
+    vectors each.  With more than one block, each one's matches are stored before the next is loaded.
     """
     usable = F.col("vec_id").isNotNull() & (F.size("vector") > 0) & F.forall("vector", lambda x: x.isNotNull())
     vectors = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")).where(usable)
@@ -145,11 +147,14 @@ def top_k_by_product(vectors: DataFrame, queries: DataFrame, k: int = 10) -> Dat
     trees = -(-vectors.count() // TREE_ROWS) or 1
     blocks = -(-queries.count() // QUERY_BLOCK) or 1
     dealt = vectors.repartition(trees, F.xxhash64("vec_id"))
-    found = None
+    folder = fresh_folder(vectors.sparkSession, "nearest")
     for block in range(blocks):
         rows = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).toPandas()
-        matches = dealt.mapInPandas(_searcher(rows, k), "query_id long, vec_id long, score long")
-        found = matches if found is None else found.unionAll(matches)
+        found = dealt.mapInPandas(_searcher(rows, k), "query_id long, vec_id long, score long")
+        if blocks > 1:
+            found.write.parquet(f"{folder}/{block}")
+    if blocks > 1:
+        found = vectors.sparkSession.read.parquet(*[f"{folder}/{block}" for block in range(blocks)])
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score"
