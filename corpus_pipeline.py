@@ -24,14 +24,16 @@ def keep_recognised_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     return docs.where(identify("text")["accepted"])
 
 
-def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of every near-duplicate class, that with the smallest id; rows without an id come last.
-
-    The rows are stored with a key of their own, so ids may repeat or be missing.
-    """
+def stored_with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The rows, stored with a ``row_key`` of their own, as document ids may repeat or be missing."""
     folder = fresh_folder(spark, "keyed")
     docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(folder)
-    keyed = spark.read.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one row of every near-duplicate class, that with the smallest id; rows without an id come last."""
+    keyed = stored_with_row_keys(spark, docs)
     classes = jaccard_join.similar_documents(keyed.select(F.col("row_key").alias("doc_id"), "text"), n=5, similarity=0.8)
     classes = classes.select(F.col("doc_id").alias("row_key"), "class_id")
     # Stored, so that the join below shuffles both sides anew and can split a large class.
@@ -44,9 +46,11 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more lies in benchmark windows."""
-    found = decontamination.find_benchmark_passages(docs, read_table(spark, sf_dir, "benchmark"))
-    contaminated = found.where(decontamination.is_contaminated(one_in=20)).select("doc_id")
-    return docs.join(contaminated, "doc_id", "left_anti").select(docs.columns)
+    keyed = stored_with_row_keys(spark, docs)
+    texts = keyed.select(F.col("row_key").alias("doc_id"), "text")
+    found = decontamination.find_benchmark_passages(texts, read_table(spark, sf_dir, "benchmark"))
+    contaminated = found.where(decontamination.is_contaminated(one_in=20)).select(F.col("doc_id").alias("row_key"))
+    return keyed.join(contaminated, "row_key", "left_anti").select(docs.columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
