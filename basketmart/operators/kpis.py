@@ -1,9 +1,10 @@
 """The KPI pack: revenue, orders, baskets, customers, products, growth, cohorts.
 
 Each KPI is a function of the fact (and, where named, a dimension) returning a
-small DataFrame.  Aggregations push partial work to the map side; joins to
-growing dimensions happen after the fact has been reduced to one row per key,
-so a hot product or customer never concentrates raw fact rows in one task.
+small DataFrame.  Aggregations push partial work to the map side.  Where only
+totals per product are needed, the fact is reduced before it meets the product
+dimension; top product names and department months join its rows, and adaptive
+execution splits a hot product there.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from basketmart.functions.columns import half_up_2dp, month_start, ratio, week_s
 from basketmart.operators.joins import broadcast_if_bounded
 
 MONEY_SUM = "decimal(28,4)"
+# Months that one 64-bit number can mark.
+MONTHS_PER_SPAN = 60
 
 
 def _money_sum(col: str = "revenue") -> F.Column:
@@ -184,19 +187,30 @@ def kpi_monthly_revenue_growth(fact: DataFrame, dim_date_df: DataFrame) -> DataF
 def _cohort_activity(fact: DataFrame, dim_date_df: DataFrame) -> DataFrame:
     """Per (cohort month, activity month): active customers and cohort size.
 
-    Each customer is reduced to the set of months it was active in -- at most
-    one entry per calendar month, so bounded by the calendar, not by the
-    customer's row count.  The cohort is the earliest of those months.
+    Each customer's months of one span of the calendar are bits of one number, so a plain
+    hash aggregate with fixed-size buffers reduces the fact.  The cohort is the
+    earliest month; only the spans of a customer, normally one, are looked at for it.
     """
-    months = (
-        dated_fact(fact, dim_date_df, "customer_id")
-        .where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
-        .agg(F.collect_set(month_start("date")).alias("months"))
+    dated = dated_fact(fact, dim_date_df, "customer_id").where(F.col("customer_id").isNotNull())
+    number = F.year("date") * 12 + F.month("date") - 1
+    spans = (
+        dated.select("customer_id", number.alias("number"))
+        .groupBy("customer_id", F.floor(F.col("number") / MONTHS_PER_SPAN).alias("span"))
+        .agg(
+            F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("number") % MONTHS_PER_SPAN).cast("int"))).alias("bits"),
+            F.min("number").alias("first"),
+        )
     )
-    activity = months.select(
-        F.array_min("months").alias("cohort_month"), F.explode("months").alias("activity_month")
+    active = F.filter(F.sequence(F.lit(0), F.lit(MONTHS_PER_SPAN - 1)), lambda bit: F.call_function("getbit", "bits", bit) == 1)
+    months = spans.select(
+        F.min("first").over(Window.partitionBy("customer_id")).alias("cohort"),
+        F.explode(F.transform(active, lambda bit: F.col("span") * MONTHS_PER_SPAN + bit)).alias("active"),
     )
+
+    def month(number: str) -> F.Column:
+        return F.make_date(F.floor(F.col(number) / 12).cast("int"), (F.col(number) % 12 + 1).cast("int"), F.lit(1))
+
+    activity = months.select(month("cohort").alias("cohort_month"), month("active").alias("activity_month"))
     counted = activity.groupBy("cohort_month", "activity_month").agg(
         F.count(F.lit(1)).alias("active_customers")
     )

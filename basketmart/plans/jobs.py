@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketmart.operators import (
+    activity,
     affinity,
     approximate,
     behaviour,
@@ -20,6 +21,7 @@ from basketmart.operators import (
     dashboard,
     dimensions,
     facts,
+    growth,
     kpis,
     next_basket,
     quality,
@@ -248,6 +250,22 @@ def kpi_weekly_active_customers(spark: SparkSession, source_dir: str) -> DataFra
     return kpis.kpi_weekly_active_customers(m.fact_orders, m.dim_date)
 
 
+def kpi_active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily, weekly and monthly active customers, merged from one stored bitmap per day."""
+    m, warehouse = _mart(spark, source_dir), _warehouse(spark, source_dir)
+    days = warehouse.save(activity.customer_days(m.fact_orders), "mart", "customer_days")
+    return activity.active_customers_by_period(days, m.dim_date)
+
+
+def explain_revenue_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue, and its change split by new, returning, growing, shrinking and lost customers."""
+    ensure_checkpoint_dir(spark)
+    raw = _raw(spark, source_dir)
+    m = build_mart_frames(spark, raw)
+    prices = facts.product_unit_prices(m.dim_product, raw.base_prices)
+    return growth.explain_revenue_growth(facts.fact_orders(m.stg_order_lines, prices, carry=["order_ts"]))
+
+
 def kpi_monthly_revenue_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly revenue and orders with change against the previous month that has orders."""
     m = _mart(spark, source_dir)

@@ -24,7 +24,6 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._layouts: dict[tuple[str, str], tuple[str | None, int]] = {}
 
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
@@ -34,94 +33,36 @@ class Warehouse:
         for layer in layers:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}` LOCATION '{self.root}/{layer}'")
 
-    def save(
-        self,
-        df: DataFrame,
-        layer: str,
-        name: str,
-        mode: str = "overwrite",
-        partition_by: Sequence[str] = (),
-        bucket_by: str | None = None,
-        buckets: int | None = None,
-    ) -> DataFrame:
+    def save(self, df: DataFrame, layer: str, name: str, mode: str = "overwrite") -> DataFrame:
         """Write ``df`` as ``layer.name`` and return the stored table.
 
         ``mode='overwrite'`` replaces the table (a rerun never duplicates
         rows); ``mode='errorifexists'`` refuses to replace an existing one.
-        ``bucket_by`` stores the table hash-bucketed and sorted on that
-        column (``buckets`` files, default the session's shuffle partitions),
-        so later aggregations and joins on it need no shuffle.  The bucket
-        layout is recorded beside the table, so another session reads it back
-        with the same layout.  Use it only for a column whose values are
-        spread evenly: every row of one value lands in one bucket, and each
-        bucket is written and read by a single task.
         """
         self.ensure_layers([layer])
-        path = self.path(layer, name)
-        if bucket_by:
-            n = buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            self.spark.sql(f"DROP TABLE IF EXISTS {self._qualified(layer, name)}")
-            # One shuffle into the bucket layout first, so each bucket is one file.
-            (
-                df.repartition(n, bucket_by)
-                .write.mode(mode)
-                .format("parquet")
-                .bucketBy(n, bucket_by)
-                .sortBy(bucket_by)
-                .option("path", path)
-                .saveAsTable(self._qualified(layer, name))
-            )
-            self._write_spec(layer, name, bucket_by, n)
-            return self.read(layer, name)
-        writer = df.write.mode(mode)
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        self._layouts[(layer, name)] = (None, 0)
-        self._register(layer, name, path)
+        df.write.mode(mode).parquet(self.path(layer, name))
+        self._register(layer, name)
+        return self.read(layer, name)
+
+    def save_partitions(self, df: DataFrame, layer: str, name: str, column: str) -> DataFrame:
+        """Replace the partitions of ``layer.name`` whose ``column`` values ``df`` holds; the others stay as they are."""
+        self.ensure_layers([layer])
+        writer = df.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(column).parquet(self.path(layer, name))
         return self.read(layer, name)
 
     @staticmethod
     def _qualified(layer: str, name: str) -> str:
         return f"`{layer}`.`{name}`"
 
-    def _spec_path(self, layer: str, name: str) -> str:
-        # Inside the table folder: readers skip names starting with "_", and
-        # replacing the table removes the layout along with the old files.
-        return f"{self.path(layer, name)}/_layout"
-
-    def _write_spec(self, layer: str, name: str, column: str, buckets: int) -> None:
-        spec = self.spark.createDataFrame([(column, buckets)], "bucket_column string, buckets int")
-        spec.coalesce(1).write.mode("overwrite").parquet(self._spec_path(layer, name))
-        self._layouts[(layer, name)] = (column, buckets)
-
-    def _spec(self, layer: str, name: str) -> tuple[str | None, int]:
-        if (layer, name) not in self._layouts:
-            spec = read_parquet_if_written(self.spark, self._spec_path(layer, name))
-            row = spec.first() if spec is not None else None
-            self._layouts[(layer, name)] = (row["bucket_column"], row["buckets"]) if row else (None, 0)
-        return self._layouts[(layer, name)]
-
-    def _register(self, layer: str, name: str, path: str, column: str | None = None, buckets: int = 0) -> None:
+    def _register(self, layer: str, name: str) -> None:
         qualified = self._qualified(layer, name)
-        columns = ""
-        layout = ""
-        if column:
-            # A bucketed table must be declared with its columns.
-            schema = self.spark.read.parquet(path).schema
-            columns = " (" + ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields) + ")"
-            layout = f" CLUSTERED BY (`{column}`) SORTED BY (`{column}`) INTO {buckets} BUCKETS"
         self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-        self.spark.sql(f"CREATE TABLE {qualified}{columns} USING parquet{layout} LOCATION '{path}'")
+        self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{self.path(layer, name)}'")
         self.spark.sql(f"REFRESH TABLE {qualified}")
 
     def read(self, layer: str, name: str) -> DataFrame:
-        """The stored table; a bucketed table is read through the catalog with its layout."""
-        column, buckets = self._spec(layer, name)
-        if not column:
-            return self.spark.read.parquet(self.path(layer, name))
-        self._register(layer, name, self.path(layer, name), column, buckets)
-        return self.spark.table(self._qualified(layer, name))
+        return self.spark.read.parquet(self.path(layer, name))
 
     def save_view(self, layer: str, name: str, table: str, columns: Sequence[str]) -> DataFrame:
         """Create or replace the lasting view ``layer.name`` over the stored ``layer.table``.

@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from basketmart.operators import dashboard, dimensions, facts, kpis, quality
+from basketmart.operators import activity, dashboard, dimensions, facts, growth, kpis, quality
 from basketmart.operators.headers import current_order_headers
 from basketmart.plans.catalogue import apply_catalogue
 from basketmart.plans.mart import build_mart, build_mart_frames, read_mart
@@ -235,3 +235,41 @@ def test_catalogue_update_reprices_the_stored_fact(spark, tmp_path):
         assert sorted(rows(getattr(stored, name)), key=str) == sorted(rows(getattr(expected, name)), key=str)
     assert kpis.kpi_total_revenue(stored.fact_orders).first()[0] - before == Decimal("3.9580")
     assert apply_catalogue(updated, warehouse).count() == 0
+
+
+def test_active_customers_per_period_and_a_later_day(spark, mart, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    earlier, later = (mart.fact_orders.where(f"order_date_id {side} 33") for side in ("<", ">="))
+    warehouse.save_partitions(activity.customer_days(earlier), "mart", "customer_days", "order_date_id")
+    files = set(tmp_path.rglob("*.parquet"))
+    days = warehouse.save_partitions(activity.customer_days(later), "mart", "customer_days", "order_date_id")
+    # The days stored before are not written again.
+    assert files < set(tmp_path.rglob("*.parquet"))
+    weekly = activity.active_customers(days, mart.dim_date, "week").orderBy("period_start")
+    assert rows(weekly) == rows(kpis.kpi_weekly_active_customers(mart.fact_orders, mart.dim_date))
+    # Orders 100 and 200 (days 1), 201 and 101 (days 4 and 5) and 102 and 300 (day 32); 103 a year later.
+    monthly = activity.active_customers(days, mart.dim_date, "month").orderBy("period_start")
+    assert rows(monthly) == [(D(2015, 1, 1), 2), (D(2015, 2, 1), 2), (D(2016, 1, 1), 1)]
+
+
+def test_growth_is_split_by_what_customers_did(spark):
+    # Made-up revenue: 1 spends more, then leaves and comes back; 2 spends less; 3 is new; no customer counts as one.
+    month = {m: dt.datetime(2015, m, 9) for m in (1, 2, 4, 5)}
+    spent = [(1, 1, 10), (2, 1, 8), (1, 2, 15), (2, 2, 5), (3, 2, 4), (None, 2, 1), (2, 4, 5), (None, 4, None), (1, 5, 7)]
+    fact = [(customer, month[m], None if revenue is None else Decimal(revenue)) for customer, m, revenue in spent]
+    fact.append((1, None, Decimal(99)))
+    found = growth.explain_revenue_growth(spark.createDataFrame(fact, "customer_id long, order_ts timestamp_ntz, revenue decimal(18,4)"))
+    assert [tuple(map(float, row[1:])) for row in found.collect()] == [
+        (18, 18, 0, 0, 0, 0),
+        (25, 5, 0, 5, -3, 0),
+        (5, 0, 0, 0, -1, -19),
+        (7, 0, 7, 0, 0, -5),
+    ]
+
+
+def test_cohorts_over_more_months_than_one_number_marks(spark):
+    calendar = dimensions.dim_date(spark, end=D(2031, 12, 31))
+    # Made-up orders: one customer on the first day and more than ten years later, one only later.
+    fact = spark.createDataFrame([(1, 1), (1, 4000), (1, 4001), (2, 4000), (None, 5)], "customer_id long, order_date_id int")
+    found = kpis.kpi_cohort_retention_elapsed(fact, calendar).collect()
+    assert [(r[0], r[1], r[2], r[3]) for r in found] == [(D(2015, 1, 1), 0, 1, 1), (D(2015, 1, 1), 131, 1, 1), (D(2025, 12, 1), 0, 1, 1)]

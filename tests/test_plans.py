@@ -84,18 +84,6 @@ def test_cohorts_scan_the_fact_once(stored):
     assert text.count("mart/fact_orders") == 1 or text.count("mart.fact_orders") == 1
 
 
-def test_bucketed_tables_aggregate_without_a_shuffle(spark, stored, tmp_path_factory):
-    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("bucketed")))
-    table = warehouse.save(stored.fact_orders, "mart", "fact_bucketed", bucket_by="order_id", buckets=4)
-    text = plan(kpis.basket_sizes(table))
-    assert "Bucketed: true" in text
-    assert "Exchange hashpartitioning(order_id" not in text
-    assert table.count() == stored.fact_orders.count()
-    # A new registration (as in another session) reads back the same layout.
-    spark.sql("DROP TABLE IF EXISTS mart.fact_bucketed")
-    assert "Bucketed: true" in plan(kpis.basket_sizes(warehouse.read("mart", "fact_bucketed")))
-
-
 def test_basket_sizes_shuffle_on_order_and_product(stored):
     # A hot order is spread over tasks: the first shuffle is keyed on both columns.
     text = plan(kpis.basket_sizes(stored.fact_orders))

@@ -19,6 +19,8 @@ ORDERED = {
     "kpi_monthly_revenue_growth",
     "kpi_cohort_retention",
     "kpi_cohort_retention_elapsed",
+    "kpi_active_customers",
+    "explain_revenue_growth",
     "kpi_orders_per_active_customer",
     "qa_suspicious_prices",
     "qa_large_baskets",
@@ -44,6 +46,8 @@ ODD_QUERIES = [
     "kpi_repeat_purchase_rate",
     "kpi_top_product_names",
     "kpi_cohort_retention",
+    "kpi_active_customers",
+    "explain_revenue_growth",
     "kpi_weekly_scorecard",
     "qa_null_rates",
     "qa_report",
