@@ -24,6 +24,8 @@ from basketmart.llm.common import arrow_batch, id_and_text, slices_by_size, stri
 from basketmart.llm.word_cache import CachedEncoder, byte_names
 
 BATCH_CHARS = 4_000_000
+# Workers keep their words while later jobs run beside them, so they are kept to some 50 MB.
+CACHED_WORDS = 250_000
 
 _BPE_MODEL, _NORMAL, _UNKNOWN = 2, 1, 2
 
@@ -68,7 +70,7 @@ class BytePairCodec:
     def __init__(self, tokens: list[bytes]):
         names = byte_names()
         self.tokens = tokens
-        self.encode = CachedEncoder(self._encode_parts)
+        self.encode = CachedEncoder(self._encode_parts, CACHED_WORDS)
         self._model = sentencepiece.SentencePieceProcessor(model_proto=serialise_model(tokens))
         self._named = str.maketrans({chr(b): name for b, name in enumerate(names)})
         # Tokens that no chain of merges reaches still stand for a pre-token equal to them.

@@ -28,11 +28,13 @@ class CachedEncoder:
     The split pattern always starts a new pre-token at a space that a visible
     character follows, and the space belongs to the word after it.  A text can
     therefore be cut there, and the ids of a word with its space be used again
-    wherever it occurs.  ``encode_parts`` gives the ids of pre-tokens.
+    wherever it occurs.  ``encode_parts`` gives the ids of pre-tokens.  At most
+    ``cached_words`` words are kept, about 200 bytes each.
     """
 
-    def __init__(self, encode_parts: Callable[[list[str]], list[bytes]]):
+    def __init__(self, encode_parts: Callable[[list[str]], list[bytes]], cached_words: int = CACHED_WORDS):
         self._encode_parts = encode_parts
+        self._cached_words = cached_words
         self._split = regex.compile(SPLIT_PATTERN).findall
         self._known: dict[str, bytes] = {}
 
@@ -59,7 +61,7 @@ class CachedEncoder:
         words[0] = "\n" + words[0]
         known = self._known
         new = set(words).difference(known)
-        if len(known) + len(new) > CACHED_WORDS:
+        if len(known) + len(new) > self._cached_words:
             known.clear()
             new = set(words)
         if new:
