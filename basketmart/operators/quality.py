@@ -260,7 +260,11 @@ def qa_report(
             F.lit("Q7b").alias("check_id"),
             (outside("first_order_date") + outside("last_order_date")).cast("long").alias("violations"),
         )
-    rows = reduce(DataFrame.unionByName, [scalar_rows, *grouped_rows, q5a, q7b])
+    return verdicts(reduce(DataFrame.unionByName, [scalar_rows, *grouped_rows, q5a, q7b]))
+
+
+def verdicts(rows: DataFrame) -> DataFrame:
+    """Add the ``status`` to ``check_id, violations`` rows and put them in the order of the checks."""
     warn_checks = F.col("check_id").isin("Q4b", "Q5b")
     status = (
         F.when(F.col("check_id") == "Q5a", F.lit("info"))

@@ -1,11 +1,12 @@
-"""How weekly figures changed after the week closed."""
+"""Weekly figures as they stood at the time, and how they changed since."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketmart.functions.columns import week_start
+from basketmart.functions.columns import utc_date, week_start
+from basketmart.operators.counters import count_changes, headline_figures
 from basketmart.operators.kpis import MONEY_SUM
 
 _DAY_MICROS = 86_400_000_000
@@ -82,3 +83,17 @@ def kpi_weekly_restatement(shop_orders: DataFrame, basket_lines: DataFrame, unit
         )
         .orderBy("week_start")
     )
+
+
+def weekly_reviews(shop_orders: DataFrame, basket_lines: DataFrame, unit_prices: DataFrame) -> DataFrame:
+    """KPI cards and main check counts as they stood at each Monday 00:00 UTC, one row per week.
+
+    A review knows the rows that landed before it, so it never changes later.  Every landed row
+    is read once, however many reviews there are: each week only adds its changes.
+    """
+    review = F.date_add(week_start(utc_date("ingested_at")), 7).alias("review_date")
+    headers, lines = shop_orders.select("*", review), basket_lines.select("*", review)
+    landed = [rows.agg(F.min("review_date").alias("first"), F.max("review_date").alias("last")) for rows in (headers, lines)]
+    span = landed[0].union(landed[1]).agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    mondays = span.select(F.explode(F.sequence("first", "last", F.expr("INTERVAL 7 DAYS"))).alias("review_date"))
+    return headline_figures(count_changes(headers, lines, "review_date"), "review_date", unit_prices, mondays)

@@ -483,6 +483,18 @@ def kpi_weekly_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
     return restatement.kpi_weekly_restatement(raw.shop_orders, raw.basket_lines, prices)
 
 
+def replay_weekly_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    """KPI cards and main check counts as each Monday's review found them; stored as ``mart.weekly_reviews``.
+
+    A review knows the rows that landed before its Monday, 00:00 UTC.
+    """
+    raw = _raw(spark, source_dir)
+    products = dimensions.dim_product(raw.products, raw.aisles, raw.departments)
+    prices = facts.product_unit_prices(products, raw.base_prices)
+    reviews = restatement.weekly_reviews(raw.shop_orders, raw.basket_lines, prices)
+    return _warehouse(spark, source_dir).save(reviews, "mart", "weekly_reviews").orderBy("review_date")
+
+
 def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product pairs found in at least 20 baskets, with confidence and lift."""
     raw = _raw(spark, source_dir)

@@ -10,7 +10,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from basketmart.functions.columns import utc_date
-from basketmart.operators import kpis
+from basketmart.operators import dashboard, kpis, quality
 from basketmart.operators.headers import current_order_headers, merge_headers
 from basketmart.plans.incremental import HeaderStore, IncrementalMart, refresh_mart_incremental
 from basketmart.plans.mart import build_mart_frames
@@ -145,6 +145,27 @@ def test_compacted_logs_give_the_same_fact(spark):
     assert _same_rows(refresh_mart_incremental(spark, more, root, watermark, batches_per_compaction=2), build_mart_frames(spark, more).fact_orders)
 
 
+def test_counts_follow_refreshes_corrections_and_prices(spark):
+    raw = _with_late_data(spark)
+    # Made-up lines without a product and of an unknown one, and a header that loses its customer.
+    lines = spark.createDataFrame(
+        [(101, None, 8, 0, dt.datetime(2016, 3, 2, 10, tzinfo=UTC)), (102, 4242, 8, 0, dt.datetime(2016, 3, 3, 10, tzinfo=UTC))], BASKET_LINES
+    )
+    anonymous = raw.shop_orders.where("order_id = 101").limit(1).withColumns(
+        {"user_id": F.lit(None).cast("long"), "ingested_at": F.lit(dt.datetime(2016, 3, 4, tzinfo=UTC)).cast("timestamp")}
+    )
+    raw = raw.with_tables(basket_lines=raw.basket_lines.unionByName(lines), shop_orders=raw.shop_orders.unionByName(anonymous))
+    root, watermark = tempfile.mkdtemp(prefix="counts-"), dt.datetime(2015, 12, 31, tzinfo=UTC)
+    for tables in (raw, _with_new_catalogue(raw)):
+        refresh_mart_incremental(spark, tables, root, watermark, batches_per_compaction=2)
+        full, store = build_mart_frames(spark, tables), IncrementalMart(spark, root)
+        expected = quality.qa_report(full.fact_orders, full.dim_product, full.dim_customer, full.dim_date)
+        assert store.quality_report(full.dim_date).collect() == expected.collect()
+        cards = dashboard.dashboard_kpi_cards(full.fact_orders)
+        assert store.headline_figures().orderBy("batch_id").tail(1)[0][1:6] == tuple(cards.first())
+        assert _same_rows(store.basket_distribution(), quality.qa_basket_distribution(full.fact_orders))
+
+
 def test_a_batch_reads_only_the_order_ranges_it_names(spark):
     raw = _with_late_data(spark)
     root = tempfile.mkdtemp(prefix="ranges-")

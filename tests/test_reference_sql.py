@@ -21,6 +21,7 @@ ORDERED = {
     "kpi_cohort_retention_elapsed",
     "kpi_active_customers",
     "explain_revenue_growth",
+    "replay_weekly_reviews",
     "kpi_orders_per_active_customer",
     "qa_suspicious_prices",
     "qa_large_baskets",
@@ -48,6 +49,7 @@ ODD_QUERIES = [
     "kpi_cohort_retention",
     "kpi_active_customers",
     "explain_revenue_growth",
+    "replay_weekly_reviews",
     "kpi_weekly_scorecard",
     "qa_null_rates",
     "qa_report",
@@ -71,6 +73,7 @@ def test_query_matches_reference_sql_on_odd_rows(spark, data_root, name):
 # times are read as written and landing instants are bucketed in UTC.
 ZONE_SENSITIVE = [
     "qa_late_arrivals",
+    "replay_weekly_reviews",
     "assign_order_dates_by_timestamp",
     "build_dim_date",
     "qa_header_consistency",
