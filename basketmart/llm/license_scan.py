@@ -13,6 +13,7 @@ from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from itertools import product
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -53,6 +54,7 @@ NAMES = {
     "LGPL-2.1": ["GNU Lesser General Public License, version 2.1", "LGPL-2.1 License"],
     "LGPL-3.0": ["GNU Lesser General Public License, version 3", "LGPL-3.0 License", "LGPLv3 License"],
     "MIT": ["MIT License"],
+    "MIT-0": ["MIT No Attribution License"],
     "MPL-1.1": ["Mozilla Public License, Version 1.1"],
     "MPL-2.0": ["Mozilla Public License, Version 2.0", "MPL 2.0 License"],
     "OFL-1.1": ["SIL Open Font License, Version 1.1"],
@@ -70,6 +72,21 @@ conditions and the following disclaimer. Redistributions in binary form must rep
 list of conditions and the following disclaimer in the documentation and/or other materials provided with the
 distribution."""
 
+_GNU_TITLE = """GNU {0} LICENSE Version {1} Free Software Foundation, Inc. Everyone is permitted to copy and distribute verbatim
+copies of this license document, but changing it is not allowed."""
+
+# How full license texts begin, where the license's own notice does not stand at the beginning.
+TITLES = {
+    "AGPL-3.0": [_GNU_TITLE.format("AFFERO GENERAL PUBLIC", "3, 19 November 2007")],
+    "Apache-2.0": ["Apache License Version 2.0, January 2004 TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION"],
+    "EPL-2.0": ["Eclipse Public License - v 2.0 THE ACCOMPANYING PROGRAM IS PROVIDED UNDER THE TERMS OF THIS ECLIPSE PUBLIC LICENSE"],
+    "GPL-2.0": [_GNU_TITLE.format("GENERAL PUBLIC", "2, June 1991")],
+    "GPL-3.0": [_GNU_TITLE.format("GENERAL PUBLIC", "3, 29 June 2007")],
+    "LGPL-2.1": [_GNU_TITLE.format("LESSER GENERAL PUBLIC", "2.1, February 1999")],
+    "LGPL-3.0": [_GNU_TITLE.format("LESSER GENERAL PUBLIC", "3, 29 June 2007")],
+    "MPL-2.0": ["Mozilla Public License Version 2.0 1. Definitions 1.1. Contributor means each individual or legal entity"],
+}
+
 # The notices that licenses themselves ask for.
 TEXTS = {
     "AGPL-3.0": [_GNU.format("program", "Affero ", "3")],
@@ -121,15 +138,16 @@ def common_notices() -> dict[str, str]:
         for name in names:
             article = "a " if name.startswith("Creative") else "" if name.startswith("CC") else "the "
             wordings += [f"{start} under {article}{name}." for start in ("Licensed", "Released", "This work is licensed")]
-        notices[license] = "\n\n".join(wordings + TEXTS.get(license, []))
+        wordings += [f"SPDX-License-Identifier: {license}", f"is {license} licensed"]
+        notices[license] = "\n\n".join([*wordings, *TEXTS.get(license, []), *TITLES.get(license, [])])
     return notices
 
 
 # Words that name a license or its version: a notice must hold those of its template.
 TELLING = frozenset(
-    b"""0bsd academic affero agplv3 agpl apache artistic boost bsd by cc cc0 cddl clause commercial derivative development
-    documentation eclipse european font general gpl gplv2 gplv3 isc lesser lgpl lgplv3 library mit modified mozilla mpl nc nd
-    neither new noderivatives noderivs non noncommercial sa share sharealike simplified unlicense wtfpl zero zlib""".split()
+    b"""0bsd academic affero afl agplv3 agpl apache artistic boost bsd bsl by cc cc0 cddl clause commercial derivative development
+    documentation eclipse epl eupl european font general gfdl gpl gplv2 gplv3 isc lesser lgpl lgplv3 library mit modified mozilla mpl nc nd
+    neither new noderivatives noderivs non noncommercial ofl sa share sharealike simplified unlicense wtfpl zero zlib""".split()
 )
 # Words that make a relative of the license with the first word; its own notice holds none of them.
 RELATIVES = {
@@ -138,6 +156,9 @@ RELATIVES = {
     b"creative": frozenset(b"alike commercial derivative noderivatives noderivs noncommercial sharealike".split()),
 }
 
+# Words that stand between the names of licenses that share one notice.
+LISTING = frozenset([b"and", b"or"])
+
 Pair = tuple[int, int]
 
 
@@ -227,9 +248,34 @@ def templates_of(notices: Mapping[str, str]) -> list[Template]:
     return templates
 
 
+class Notice(NamedTuple):
+    """A found notice: its words in the text, and the first and last of those that tell the license."""
+
+    telling: int
+    fit: int
+    matched: int
+    first: int
+    end: int
+    coverage: float
+    license: str
+    name_first: int
+    name_last: int
+
+
+def _apart(one: Notice, other: Notice, words: list[bytes]) -> bool:
+    """Whether two notices, the first named first, are separate ones or list two licenses."""
+    if one.end <= other.first:
+        return True
+    between = words[one.name_last + 1 : other.name_first]
+    return one.license != other.license and one.name_last < other.name_first and not LISTING.isdisjoint(between)
+
+
 def find_notices(words: list[bytes], templates: list[Template], least: float) -> list[tuple[str, float, int, int]]:
-    """``(license, coverage, first word, end word)`` of each notice; of overlapping ones the one that agrees in
-    most telling words, then the one that fits best."""
+    """``(license, coverage, first word, end word)`` of each notice.
+
+    Of overlapping ones the one that agrees in most telling words counts, then the one that fits best.
+    Notices of two licenses may share their other words, as in "under the MIT License or the Apache License".
+    """
     present = set(words)
     places: dict[bytes, list[int]] = {}
     found = []
@@ -255,16 +301,19 @@ def find_notices(words: list[bytes], templates: list[Template], least: float) ->
                         len(pairs) >= least * len(template)
                         and wording.telling.issubset(template[j] for _, j in pairs)
                         and wording.foreign.isdisjoint(words[first:end])
+                        and (template[-1] != b"licensed" or end - first == len(template) == len(pairs))
                     ):
                         # Words that only the template or only the text has count against a notice.
                         fit = 3 * len(pairs) - len(template) - (end - first)
-                        found.append((len(wording.telling), fit, len(pairs), first, end, len(pairs) / len(template), wording.license))
-    kept: list[tuple[int, int, str, float]] = []
-    for *_, first, end, coverage, name in sorted(set(found), key=lambda n: (-n[0], -n[1], -n[2], *n[3:])):
-        at = bisect_left(kept, (first,))
-        if (at == 0 or kept[at - 1][1] <= first) and (at == len(kept) or end <= kept[at][0]):
-            kept.insert(at, (first, end, name, coverage))
-    return [(name, coverage, first, end) for first, end, name, coverage in kept]
+                        names = [i for i, j in pairs if template[j] in wording.telling] or [first, end - 1]
+                        coverage = len(pairs) / len(template)
+                        found.append(Notice(len(wording.telling), fit, len(pairs), first, end, coverage, wording.license, names[0], names[-1]))
+    kept: list[Notice] = []
+    for notice in sorted(set(found), key=lambda n: (-n.telling, -n.fit, -n.matched, *n[3:])):
+        at = bisect_left(kept, notice.name_first, key=lambda n: n.name_first)
+        if (at == 0 or _apart(kept[at - 1], notice, words)) and (at == len(kept) or _apart(notice, kept[at], words)):
+            kept.insert(at, notice)
+    return [(n.license, n.coverage, n.first, n.end) for n in kept]
 
 
 FOUND = pa.schema(
