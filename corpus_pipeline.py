@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from basketmart.llm import byte_pair, decontamination, jaccard_join, language_id, personal_data
 from basketmart.llm.common import read_table
 from basketmart.llm.jobs import tokenizer_file
-from basketmart.session import fresh_folder
+from basketmart.operators.joins import broadcast_if_bounded
+from basketmart.session import ensure_checkpoint_dir, fresh_folder
 
 
 def keep_recognised_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,6 +32,15 @@ def stored_with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
     return spark.read.parquet(folder)
 
 
+def without_rows(spark: SparkSession, keyed: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``keyed`` without the rows whose ``row_key`` is in ``dropped``.
+
+    Up to 100,000 keys go to every task, so that the texts stay where they are; more are joined by a shuffle.
+    """
+    ensure_checkpoint_dir(spark)
+    return keyed.join(broadcast_if_bounded(dropped.checkpoint()), "row_key", "left_anti").drop("row_key")
+
+
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of every near-duplicate class, that with the smallest id; rows without an id come last."""
     keyed = stored_with_row_keys(spark, docs)
@@ -41,7 +51,7 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"].alias("first")
     kept = members.groupBy("class_id").agg(first, F.count("*").alias("size")).where("size > 1")
     repeated = members.join(kept, "class_id").where("row_key <> first").select("row_key")
-    return keyed.join(repeated, "row_key", "left_anti").select(docs.columns)
+    return without_rows(spark, keyed, repeated)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,7 +60,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     texts = keyed.select(F.col("row_key").alias("doc_id"), "text")
     found = decontamination.find_benchmark_passages(texts, read_table(spark, sf_dir, "benchmark"))
     contaminated = found.where(decontamination.is_contaminated(one_in=20)).select(F.col("doc_id").alias("row_key"))
-    return keyed.join(contaminated, "row_key", "left_anti").select(docs.columns)
+    return without_rows(spark, keyed, contaminated)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
