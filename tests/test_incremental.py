@@ -291,3 +291,18 @@ def test_landing_quality_corrects_an_earlier_hour_when_the_header_lands(spark):
     assert land_and_count("a", [(100, 1, 1, 0, hour), (100, 2, 2, 0, hour)], without) == [(2, 0, 0, 2)]
     later = hour + dt.timedelta(hours=1)
     assert land_and_count("b", [(888, 1, 1, 0, later)], raw.shop_orders) == [(2, 0, 0, 0), (1, 0, 0, 1)]
+
+
+def test_far_apart_orders_share_a_bounded_number_of_folders(spark):
+    raw = _with_late_data(spark)
+    root = tempfile.mkdtemp(prefix="far-apart-")
+    store = IncrementalMart(spark, root)
+    store.set_catalogue(raw)
+    # Made-up lines of 100 orders, each in another span of ids.
+    lines = spark.range(100).select(
+        (F.col("id") * 1_000_000).alias("order_id"), F.lit(5).cast("long").alias("product_id"), F.lit(1).alias("add_to_cart_order"),
+        F.lit(0).alias("reordered"), F.lit(dt.datetime(2016, 4, 1, tzinfo=UTC)).cast("timestamp").alias("ingested_at"),
+    )
+    store.apply_batch(raw.shop_orders.limit(0), lines, "landed-1", update_customers=False)
+    assert len(glob.glob(f"{root}/logs/line_log/batch_id=landed-1/order_range=*")) == 32
+    assert store.line_log().count() == 100
