@@ -303,3 +303,13 @@ def test_the_field_trains_on_a_sample_that_does_not_grow(spark):
     finally:
         personal_data.fit_field = original
     assert 100 <= len(sampled) == len(set(sampled)) <= 200
+
+
+def test_the_field_labels_texts_without_any_pattern():
+    # Made-up weights: a token of 10 to 13 digits is a phone number, all others are nothing.
+    unary = np.zeros((15, personal_data.OTHER + 1))
+    unary[0, personal_data.OTHER], unary[11, personal_data.KINDS.index("phone")] = 5, 10
+    none = np.zeros((personal_data.OTHER + 1,) * 2)
+    field = personal_data.SkipChainField(unary, none, none)
+    # A made-up number that no pattern matches.
+    assert personal_data.find_spans(["call 5550100123 now"], field) == [[(5, 15, 3, False)]]
