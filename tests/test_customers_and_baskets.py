@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -94,3 +95,11 @@ def test_calendar_views_outlive_the_session_and_follow_the_table(spark, sf0001):
     assert spark.newSession().table("mart.v_date_month").count() == 31
     other.catalog.refreshTable("mart.dim_date")
     assert other.table("mart.v_date_month").count() == 31
+
+
+def test_chances_are_plain_columns_of_the_fitted_weights(spark):
+    features = {name: float(i) for i, name in enumerate(next_basket.FEATURES)}
+    rows = spark.createDataFrame([tuple(features.values())], list(features))
+    scored = next_basket.with_probability(next_basket.Weights([0.1] * len(features), -0.5), rows)
+    assert abs(scored.first()["probability"] - 1 / (1 + math.exp(-1.0))) < 1e-12
+    assert "UDF" not in scored._jdf.queryExecution().toString()
