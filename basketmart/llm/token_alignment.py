@@ -23,10 +23,12 @@ from tokenizers import Tokenizer
 
 from basketmart.llm.common import arrow_batch, id_and_text, slices_by_size, strings
 from basketmart.llm.token_files import plain_encoder
-from basketmart.llm.word_cache import CACHED_WORDS, byte_names
+from basketmart.llm.word_cache import byte_names
 from basketmart.session import fresh_folder
 
-BATCH_CHARS = 2_000_000
+BATCH_CHARS = 500_000
+# Words kept by each of the two encoders of a worker.
+CACHED_WORDS = 250_000
 PIECE = 64
 # A group of more links than this is reduced to its distinct ids before they are paired.
 LARGE_GROUP = 4096
@@ -108,7 +110,7 @@ class Aligner:
     """Groups and links between the tokens of two tokenizers, for a batch of texts."""
 
     def __init__(self, definition: str, model: bytes):
-        self._encode_a, self._encode_b = plain_encoder(definition), PieceEncoder(model)
+        self._encode_a, self._encode_b = plain_encoder(definition, CACHED_WORDS), PieceEncoder(model)
         byte_of = {name: byte for byte, name in enumerate(byte_names())}
         vocabulary = Tokenizer.from_str(definition).get_vocab(with_added_tokens=False)
         self._bytes_a = np.zeros(1 + max(vocabulary.values()), np.int64)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from basketmart.llm.common import arrow_batch, id_and_text, strings
-from basketmart.llm.word_cache import CachedEncoder, byte_names
+from basketmart.llm.word_cache import CACHED_WORDS, CachedEncoder, byte_names
 
 BLOCK = 1024
 LANES = 32
@@ -114,7 +114,7 @@ def decode_ids(data: bytes, start: int = 0, stop: int | None = None) -> np.ndarr
 
 
 @lru_cache(maxsize=1)
-def plain_encoder(definition: str) -> CachedEncoder:
+def plain_encoder(definition: str, cached_words: int = CACHED_WORDS) -> CachedEncoder:
     """Encode with the merges of a byte-level BPE in the ``tokenizers`` JSON format; every text is plain text."""
     model = Tokenizer.from_str(definition).model
     named = str.maketrans({chr(b): name for b, name in enumerate(byte_names())})
@@ -123,7 +123,7 @@ def plain_encoder(definition: str) -> CachedEncoder:
         tokens = [model.tokenize(part.encode().decode("latin-1").translate(named)) for part in parts]
         return [array("I", [token.id for token in found]).tobytes() for found in tokens]
 
-    return CachedEncoder(encode_parts)
+    return CachedEncoder(encode_parts, cached_words)
 
 
 SEGMENTS = pa.schema(

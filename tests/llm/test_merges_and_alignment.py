@@ -214,3 +214,13 @@ def test_whitening_of_numbers_near_the_limit_of_64_bits(spark):
     rows = [(1, [2**60, 1]), (2, [2**60 + 4, 3]), (3, [-(2**60), 2])]
     found = whitening.whiten(spark.createDataFrame(rows, "vec_id long, vector array<long>"))
     assert {row["deviation"] for row in found.collect()} == {None}
+
+
+def test_both_encoders_of_an_aligner_keep_a_bounded_number_of_words(monkeypatch):
+    monkeypatch.setattr(token_alignment, "CACHED_WORDS", 10)
+    token_alignment.plain_encoder.cache_clear()
+    aligner = token_alignment.Aligner(definition(), piece_model())
+    for number in range(20):
+        aligner([f"word{number} and other{number}"])
+    assert len(aligner._encode_a._known) <= 20 and len(aligner._encode_b._known) <= 20
+    token_alignment.plain_encoder.cache_clear()
