@@ -74,17 +74,24 @@ def product_unit_prices(dim_product_df: DataFrame, base_prices: DataFrame) -> Da
     )
 
 
-def fact_orders(stg: DataFrame, unit_prices: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def with_unit_price(lines: DataFrame, unit_prices: DataFrame) -> DataFrame:
+    """Lines with the ``unit_price`` of their product, NULL if it has none."""
+    return lines.join(unit_prices.select("product_id", "unit_price"), "product_id", "left")
+
+
+def fact_orders(stg: DataFrame, unit_prices: DataFrame | None = None, carry: Sequence[str] = ()) -> DataFrame:
     """Fact rows at grain (order, product), one per staged line.
 
     Nothing is deduplicated, so repeated lines reach the grain check.  The
     price join is a left join: lines with a NULL, unknown or unpriced product
     keep a NULL price and revenue for the reconciliation check.  The price
     table grows with the catalogue, so Spark chooses the join strategy from its
-    size; a hot product is split by adaptive skew-join handling.  ``carry``
-    names staged columns to keep beside the fact's own.
+    size; a hot product is split by adaptive skew-join handling.  Without
+    ``unit_prices``, the staged lines already hold their ``unit_price``: lines priced
+    before they met their header stay partitioned by order, so that figures per order
+    need no further shuffle.  ``carry`` names staged columns to keep beside the fact's own.
     """
-    priced = stg.join(unit_prices.select("product_id", "unit_price"), "product_id", "left")
+    priced = stg if unit_prices is None else with_unit_price(stg, unit_prices)
     quantity = F.lit(1).cast("int")
     return priced.select(
         "order_id",

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketmart.functions.columns import CALENDAR_START
 from basketmart.operators.dimensions import calendar_end, dim_customer, dim_date, dim_product
-from basketmart.operators.facts import fact_orders, product_unit_prices, stg_order_lines
+from basketmart.operators.facts import fact_orders, product_unit_prices, stg_order_lines, with_unit_price
 from basketmart.operators.headers import current_order_headers
 from basketmart.sources.storage import Warehouse, enforce_primary_key
 from basketmart.sources.tables import RawTables
@@ -58,12 +58,12 @@ def build_mart_frames(
     stg = stg_order_lines(current, raw.basket_lines)
     products = dim_product(raw.products, raw.aisles, raw.departments)
     customers = dim_customer(current)
-    prices = product_unit_prices(products, raw.base_prices)
+    priced_lines = with_unit_price(raw.basket_lines, product_unit_prices(products, raw.base_prices))
     return Mart(
         stg_order_lines=stg,
         dim_product=products,
         dim_customer=customers,
-        fact_orders=fact_orders(stg, prices),
+        fact_orders=fact_orders(stg_order_lines(current, priced_lines, carry=["unit_price"])),
         calendar=lambda: dim_date(spark, start, calendar_end(raw.shop_orders, start)),
     )
 

@@ -79,6 +79,15 @@ def test_only_bounded_tables_are_broadcast(spark, sf0001):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_figures_per_order_need_no_further_shuffle_of_the_fact(spark, sf0001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fact = build_mart_frames(spark, read_raw_tables(spark, sf0001)).fact_orders
+        assert plan(kpis.basket_sizes(fact)).count("Exchange hashpartitioning") == plan(fact).count("Exchange hashpartitioning")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_cohorts_scan_the_fact_once(stored):
     text = plan(kpis.kpi_cohort_retention(stored.fact_orders, stored.dim_date))
     assert text.count("mart/fact_orders") == 1 or text.count("mart.fact_orders") == 1
