@@ -6,8 +6,10 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from basketmart.operators import dashboard, kpis, quality
+from basketmart.operators.counters import count_changes
 from basketmart.plans.mart import build_mart_frames
 from basketmart.plans.mart import read_mart
 from basketmart.sources.storage import Warehouse
@@ -97,3 +99,12 @@ def test_basket_sizes_shuffle_on_order_and_product(stored):
     # A hot order is spread over tasks: the first shuffle is keyed on both columns.
     text = plan(kpis.basket_sizes(stored.fact_orders))
     assert re.search(r"hashpartitioning\(order_id#\d+L, product_id#\d+L", text)
+
+
+def test_counts_of_a_batch_are_grouped_by_hash_and_followed_once(spark, sf0001):
+    raw = read_raw_tables(spark, sf0001)
+    headers, lines = (df.withColumn("period", F.lit(1)) for df in (raw.shop_orders, raw.basket_lines))
+    text = plan(count_changes(headers, lines, "period"))
+    assert "SortAggregate" not in text
+    # Lines are followed per order and product in one place only.
+    assert len(re.findall(r"Window \[sum\(lines.*\[order_id#\d+L, product_id#\d+L\]", text)) == 1
