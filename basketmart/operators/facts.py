@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketmart.functions.columns import CALENDAR_START, simulated_unit_price, synthetic_date
-from basketmart.operators.joins import broadcast_if_bounded
+from basketmart.operators.joins import broadcast_if_bounded, broadcast_prices
 from basketmart.schemas import FACT_COLUMNS, STG_ORDER_LINES
 
 STG_COLUMNS = [f.name for f in STG_ORDER_LINES.fields]
@@ -76,7 +76,7 @@ def product_unit_prices(dim_product_df: DataFrame, base_prices: DataFrame) -> Da
 
 def with_unit_price(lines: DataFrame, unit_prices: DataFrame) -> DataFrame:
     """Lines with the ``unit_price`` of their product, NULL if it has none."""
-    return lines.join(unit_prices.select("product_id", "unit_price"), "product_id", "left")
+    return lines.join(broadcast_prices(unit_prices.select("product_id", "unit_price")), "product_id", "left")
 
 
 def fact_orders(stg: DataFrame, unit_prices: DataFrame | None = None, carry: Sequence[str] = ()) -> DataFrame:
@@ -85,8 +85,8 @@ def fact_orders(stg: DataFrame, unit_prices: DataFrame | None = None, carry: Seq
     Nothing is deduplicated, so repeated lines reach the grain check.  The
     price join is a left join: lines with a NULL, unknown or unpriced product
     keep a NULL price and revenue for the reconciliation check.  The price
-    table grows with the catalogue, so Spark chooses the join strategy from its
-    size; a hot product is split by adaptive skew-join handling.  Without
+    list grows with the catalogue: up to a few million products it is broadcast, beyond
+    that a hot product is split by adaptive skew-join handling.  Without
     ``unit_prices``, the staged lines already hold their ``unit_price``: lines priced
     before they met their header stay partitioned by order, so that figures per order
     need no further shuffle.  ``carry`` names staged columns to keep beside the fact's own.

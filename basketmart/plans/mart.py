@@ -13,6 +13,7 @@ from basketmart.functions.columns import CALENDAR_START
 from basketmart.operators.dimensions import calendar_end, dim_customer, dim_date, dim_product
 from basketmart.operators.facts import fact_orders, product_unit_prices, stg_order_lines, with_unit_price
 from basketmart.operators.headers import current_order_headers
+from basketmart.session import partition_for
 from basketmart.sources.storage import Warehouse, enforce_primary_key
 from basketmart.sources.tables import RawTables
 
@@ -50,10 +51,12 @@ def build_mart_frames(
 ) -> Mart:
     """The whole mart as lazy DataFrames over ``raw``.
 
-    Everything is a single logical plan for Catalyst to optimise, except the
+    Everything is a single logical plan for Catalyst to optimise, except the number of
+    lines and products, which decide how to shuffle and join them, and the
     calendar's last day, one aggregate row that is computed once the calendar is used.
     ``headers`` may be passed when the current headers are already at hand.
     """
+    partition_for(spark, raw.basket_lines.count())
     current = headers if headers is not None else current_order_headers(raw.shop_orders)
     stg = stg_order_lines(current, raw.basket_lines)
     products = dim_product(raw.products, raw.aisles, raw.departments)

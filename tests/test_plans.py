@@ -12,6 +12,7 @@ from basketmart.operators import dashboard, kpis, quality
 from basketmart.operators.counters import count_changes
 from basketmart.plans.mart import build_mart_frames
 from basketmart.plans.mart import read_mart
+from basketmart.session import INITIAL_PARTITIONS, LINES_PER_PARTITION, partition_for
 from basketmart.sources.storage import Warehouse
 from basketmart.plans.mart import build_mart
 from basketmart.sources.tables import read_raw_tables
@@ -90,6 +91,28 @@ def test_figures_per_order_need_no_further_shuffle_of_the_fact(spark, sf0001):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_prices_reach_the_lines_without_a_shuffle_by_product(spark, sf0001):
+    # One byte: Spark itself broadcasts nothing, as with a catalogue beyond its size rule.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    try:
+        text = plan(build_mart_frames(spark, read_raw_tables(spark, sf0001)).fact_orders)
+        assert not re.search(r"hashpartitioning\(product_id#\d+L, \d+\)", text)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_shuffles_start_from_more_partitions_for_more_lines(spark):
+    partition_for(spark, 1_000)
+    assert spark.conf.get(INITIAL_PARTITIONS, None) is None
+    try:
+        partition_for(spark, 1_000 * LINES_PER_PARTITION)
+        assert spark.conf.get(INITIAL_PARTITIONS) == "1000"
+        partition_for(spark, 10 * LINES_PER_PARTITION)
+        assert spark.conf.get(INITIAL_PARTITIONS) == "1000"
+    finally:
+        spark.conf.unset(INITIAL_PARTITIONS)
+
+
 def test_cohorts_scan_the_fact_once(stored):
     text = plan(kpis.kpi_cohort_retention(stored.fact_orders, stored.dim_date))
     assert text.count("mart/fact_orders") == 1 or text.count("mart.fact_orders") == 1
