@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketmart.operators.joins import broadcast_if_bounded
+from basketmart.operators.joins import broadcast_if_bounded, broadcast_products
 from basketmart.schemas import FACT_COLUMNS
 
 
@@ -36,7 +36,7 @@ def checked_fact(fact: DataFrame, dim_product_df: DataFrame, dim_date_df: DataFr
         .when(F.col("_copy") > 1, "repeated")
     )
     return (
-        fact.join(products, "product_id", "left")
+        fact.join(broadcast_products(products), "product_id", "left")
         .join(broadcast_if_bounded(days), "order_date_id", "left")
         .withColumn("_copy", F.row_number().over(latest_first))
         .select(*FACT_COLUMNS, reason.alias("reason"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketmart.functions.columns import CALENDAR_START, simulated_unit_price, synthetic_date
-from basketmart.operators.joins import broadcast_if_bounded, broadcast_prices
+from basketmart.operators.joins import broadcast_if_bounded, broadcast_products
 from basketmart.schemas import FACT_COLUMNS, STG_ORDER_LINES
 
 STG_COLUMNS = [f.name for f in STG_ORDER_LINES.fields]
@@ -76,7 +76,7 @@ def product_unit_prices(dim_product_df: DataFrame, base_prices: DataFrame) -> Da
 
 def with_unit_price(lines: DataFrame, unit_prices: DataFrame) -> DataFrame:
     """Lines with the ``unit_price`` of their product, NULL if it has none."""
-    return lines.join(broadcast_prices(unit_prices.select("product_id", "unit_price")), "product_id", "left")
+    return lines.join(broadcast_products(unit_prices.select("product_id", "unit_price")), "product_id", "left")
 
 
 def fact_orders(stg: DataFrame, unit_prices: DataFrame | None = None, carry: Sequence[str] = ()) -> DataFrame:

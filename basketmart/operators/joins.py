@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # Largest lookup, in rows, that is ever shipped whole to every executor.
 BROADCAST_MAX_ROWS = 100_000
 
-# Largest price list, in products, that is shipped whole: a key and a price each, so about 300 MB when hashed.
+# Most products of which a key and one short value, such as the price, are shipped whole: about 300 MB when hashed.
 BROADCAST_MAX_PRODUCTS = 4_000_000
 
 
@@ -24,12 +24,12 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> D
     return df
 
 
-def broadcast_prices(prices: DataFrame, max_products: int = BROADCAST_MAX_PRODUCTS) -> DataFrame:
-    """Mark a list of ``product_id`` and price for broadcast if it is bounded, so that order lines need no shuffle by product.
+def broadcast_products(products: DataFrame, max_products: int = BROADCAST_MAX_PRODUCTS) -> DataFrame:
+    """Mark ``product_id`` with one short value for broadcast if bounded, so that order lines need no shuffle by product.
 
     Spark can't tell the size of a joined catalogue beforehand, so the products are
     counted.  A session that turns automatic broadcasts off gets none here either.
     """
-    if prices.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return prices
-    return broadcast_if_bounded(prices, max_products)
+    if products.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return products
+    return broadcast_if_bounded(products, max_products)

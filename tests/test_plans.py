@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from basketmart.operators import dashboard, kpis, quality
+from basketmart.operators import clean_fact, dashboard, kpis, quality
 from basketmart.operators.counters import count_changes
 from basketmart.plans.mart import build_mart_frames
 from basketmart.plans.mart import read_mart
@@ -101,6 +101,22 @@ def test_prices_reach_the_lines_without_a_shuffle_by_product(spark, sf0001):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        lambda m: clean_fact.checked_fact(m.fact_orders.withColumn("line_ingested_at", F.lit(None)), m.dim_product, m.dim_date),
+    ],
+    ids=["clean fact"],
+)
+def test_products_reach_the_fact_without_a_shuffle_by_product(spark, sf0001, query):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    try:
+        text = plan(query(build_mart_frames(spark, read_raw_tables(spark, sf0001))))
+        assert not re.search(r"hashpartitioning\(product_id#\d+L, \d+\)", text)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_shuffles_start_from_more_partitions_for_more_lines(spark):
     partition_for(spark, 1_000)
     assert spark.conf.get(INITIAL_PARTITIONS, None) is None
