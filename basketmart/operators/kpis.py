@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketmart.functions.columns import half_up_2dp, month_start, ratio, week_start
-from basketmart.operators.joins import broadcast_if_bounded
+from basketmart.operators.joins import broadcast_if_bounded, broadcast_products
 
 MONEY_SUM = "decimal(28,4)"
 # Months that one 64-bit number can mark.
@@ -318,7 +318,7 @@ def kpi_department_monthly_revenue(
     """Revenue and distinct orders per department (as stored) and month."""
     dated = dated_fact(fact, dim_date_df, "product_id", "order_id", "revenue")
     return (
-        dated.join(dim_product_df.select("product_id", "department"), "product_id", "inner")
+        dated.join(broadcast_products(dim_product_df.select("product_id", "department")), "product_id", "inner")
         .groupBy("department", month_start("date").alias("month_start"))
         .agg(_money_sum().alias("revenue"), F.countDistinct("order_id").alias("orders"))
         .orderBy("department", "month_start")

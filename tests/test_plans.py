@@ -105,8 +105,9 @@ def test_prices_reach_the_lines_without_a_shuffle_by_product(spark, sf0001):
     "query",
     [
         lambda m: clean_fact.checked_fact(m.fact_orders.withColumn("line_ingested_at", F.lit(None)), m.dim_product, m.dim_date),
+        lambda m: kpis.kpi_department_monthly_revenue(m.fact_orders, m.dim_product, m.dim_date),
     ],
-    ids=["clean fact"],
+    ids=["clean fact", "department months"],
 )
 def test_products_reach_the_fact_without_a_shuffle_by_product(spark, sf0001, query):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
